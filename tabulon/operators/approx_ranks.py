@@ -3,76 +3,83 @@
 One aggregate pass builds a quantile sketch of every feature on a fixed
 probability grid (plus exact counts of NaN).  The grid, ``features x grid``
 numbers, is collected once; each row's rank is then read off it with a
-binary search (``Bucketizer``) and a lookup, and a second pass computes
-Pearson over those ranks.  With a grid of ``g`` points and sketch accuracy
-``a`` a value's estimated rank is off by about ``n / g + n / a`` positions,
-which moves a correlation by far less than 0.01 for ``g = 1000``.  Ties stay
-exact in the limit: a value spanning many grid points gets the midpoint of
-the grid points it spans, which is its average rank.  NaN ranks above every
-number, all NaNs tied, as in the exact version.
+binary search, and a second pass computes Pearson over those ranks.  With a
+grid of ``g`` points and sketch accuracy ``a`` a value's estimated rank is
+off by about ``n / g + n / a`` positions, which moves a correlation by far
+less than 0.01 for ``g = 1000``.  Ties stay exact in the limit: a value
+spanning many grid points gets the midpoint of the grid points it spans,
+which is its average rank.  NaN ranks above every number, all NaNs tied, as
+in the exact version.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.correlation import _feature_exprs, _label, _pearson_cells
+from tabulon.operators.correlation import _feature_frame, _label, _pearson_cells
 
 GRID = 1000
-ACCURACY = 100_000
+ACCURACY = 10_000
 
 
-def _steps(bounds: list[float], grid: int) -> tuple[list[float], list[float], list[float]]:
-    """Distinct boundaries with the number of grid points below and at-or-below each."""
-    bounds = sorted(bounds)
-    values = sorted(set(bounds))
-    below = [float(bisect_left(bounds, v)) for v in values]
-    upto = [float(bisect_right(bounds, v)) for v in values]
-    return values, below, upto
+def _double_literal(v: float) -> str:
+    return f"{v!r}D" if math.isfinite(v) else f"CAST('{v!r}' AS DOUBLE)"
+
+
+def _double_array(values: list[float]) -> Column:
+    """One array literal built in a single expression (not one Column per element)."""
+    return F.expr("array(" + ", ".join(_double_literal(float(v)) for v in values) + ")")
+
+
+def _count_below(bounds: str, size: int, x: str, op: str) -> Column:
+    """Number of elements of the sorted array column ``bounds`` that are ``op`` ``x``.
+
+    A binary search written as a fold over ``ceil(log2(size + 1))`` steps, so
+    it stays a single SQL expression evaluated inside the task.
+    """
+    steps = max(1, math.ceil(math.log2(size + 1)))
+    mid = "CAST((acc.lo + acc.hi) div 2 AS INT)"
+    return F.expr(
+        f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', {size}), "
+        f"(acc, s) -> CASE WHEN acc.lo >= acc.hi THEN acc "
+        f"WHEN element_at({bounds}, {mid} + 1) {op} {x} THEN named_struct('lo', {mid} + 1, 'hi', acc.hi) "
+        f"ELSE named_struct('lo', acc.lo, 'hi', {mid}) END, acc -> acc.lo)"
+    )
 
 
 def approx_spearman_matrix(
     df: DataFrame, features, size: int | None = None, grid: int = GRID, accuracy: int = ACCURACY
 ) -> DataFrame:
     """Approximate Spearman matrix: ``i, j[, feature_i, feature_j], spearman``."""
-    xs, names = _feature_exprs(df, features, size)
+    wide, xs, names = _feature_frame(df, features, size)
     d = len(xs)
-    wide = df.select(*[x.alias(f"x{k}") for k, x in enumerate(xs)])
-    probs = [(k + 0.5) / grid for k in range(grid)]
+    probs = _double_array([(k + 0.5) / grid for k in range(grid)])
     aggs = []
     for k in range(d):
         x = F.col(f"x{k}")
         aggs += [
-            F.percentile_approx(F.when(~F.isnan(x), x), probs, accuracy).alias(f"q{k}"),
+            F.percentile_approx(F.when(~F.isnan(x), x), probs, F.lit(accuracy)).alias(f"q{k}"),
             F.count_if(F.isnan(x)).alias(f"nan{k}"),
             F.count(x).alias(f"n{k}"),
         ]
     sketch = wide.agg(*aggs).first()
-    splits, lookups = [], []
-    for k in range(d):
-        values, below, upto = _steps(list(sketch[f"q{k}"] or []), grid)
-        if not values:
-            values, below, upto = [0.0], [0.0], [0.0]
-        splits.append([float("-inf")] + values + [float("inf")])
-        lookups.append((values, below, upto, int(sketch[f"n{k}"]) - int(sketch[f"nan{k}"]), int(sketch[f"nan{k}"])))
-    bucketed = Bucketizer(
-        splitsArray=splits,
-        inputCols=[f"x{k}" for k in range(d)],
-        outputCols=[f"b{k}" for k in range(d)],
-        handleInvalid="keep",
-    ).transform(wide)
+    staged = wide
     ranks = []
-    for k, (values, below, upto, finite, nans) in enumerate(lookups):
-        x, m = F.col(f"x{k}"), F.col(f"b{k}").cast("int")
-        def at(arr, m=m):
-            return F.element_at(F.array(*[F.lit(v) for v in arr]), m)
-
-        on_grid = F.when(m == 0, F.lit(0.0)).when(x == at(values), (at(below) + at(upto)) / 2).otherwise(at(upto))
-        rank = F.when(F.isnan(x), F.lit(finite + (nans + 1) / 2.0)).otherwise(on_grid * finite / grid + 0.5)
-        ranks.append(rank)
-    cells = _pearson_cells(bucketed, ranks).withColumnRenamed("value", "spearman")
+    for k in range(d):
+        bounds = sorted(sketch[f"q{k}"] or [])
+        nans = int(sketch[f"nan{k}"])
+        finite = int(sketch[f"n{k}"]) - nans
+        if not bounds:
+            ranks.append(F.lit(finite + (nans + 1) / 2.0))
+            continue
+        staged = staged.withColumn(f"g{k}", _double_array(bounds))
+        below = _count_below(f"g{k}", len(bounds), f"x{k}", "<")
+        upto = _count_below(f"g{k}", len(bounds), f"x{k}", "<=")
+        on_grid = (below + upto) / F.lit(2.0 * len(bounds))
+        x = F.col(f"x{k}")
+        ranks.append(F.when(F.isnan(x), F.lit(finite + (nans + 1) / 2.0)).otherwise(on_grid * finite + 0.5))
+    cells = _pearson_cells(staged, ranks).withColumnRenamed("value", "spearman")
     return _label(cells, names, ["spearman"])

@@ -1,6 +1,6 @@
 """Approximate distinct counts and quantiles, each in one aggregate pass.
 
-Both are mergeable sketches (HyperLogLog++ and Greenwald-Khanna summaries),
+Both are mergeable sketches (HyperLogLog and Greenwald-Khanna summaries),
 so Spark builds them map-side and merges one small buffer per task; their
 memory does not grow with the data.
 """
@@ -11,30 +11,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType
 
 from tabulon.functions.columns import col
 
 
-def _canonical(df: DataFrame, name: str):
-    """NaN with one bit pattern, so every NaN hashes as the same value."""
+def _sketch_input(df: DataFrame, name: str):
+    """The column in a type the HLL sketch accepts, with equal values kept equal.
+
+    Integers and strings go in as they are.  Other values are hashed through
+    their string form, after mapping -0.0 to 0.0 and every NaN to one NaN.
+    """
     c = col(name)
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return F.when(F.isnan(c), F.lit(float("nan")).cast(df.schema[name].dataType)).otherwise(c)
-    return c
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, (IntegerType, ShortType, ByteType)):
+        return c.cast("int")
+    if isinstance(data_type, (LongType, StringType)):
+        return c
+    x = c.cast("double")
+    return F.when(x == 0, F.lit(0.0)).when(F.isnan(x), F.lit(float("nan"))).otherwise(x).cast("string")
 
 
-def approx_distinct(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
     """``column_name, approx_distinct``: estimated distinct non-null values per column.
 
-    The relative standard deviation ``rsd`` of HyperLogLog++ bounds the
-    error; small counts are exact.
+    Uses Spark's HyperLogLog sketch aggregate with ``2 ** lg_k`` buckets
+    (relative standard error about ``1.04 / sqrt(2 ** lg_k)``, 0.8% by
+    default); small cardinalities are counted exactly.  The sketch is one
+    compact object per task, so the cost does not depend on the precision.
     """
     names = list(cols) if cols is not None else df.columns
     structs = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.approx_count_distinct(_canonical(df, name), rsd).alias("approx_distinct"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, name), lg_k)), F.lit(0))
+            .cast("bigint")
+            .alias("approx_distinct"),
         )
         for name in names
     ]
@@ -67,5 +79,9 @@ def approx_quantiles(
                 "k", "value"
             ),
         )
-        .select("column_name", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("k") + 1).alias("quantile"), "value")
+        .select(
+            "column_name",
+            F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("k") + 1).alias("quantile"),
+            "value",
+        )
     )
