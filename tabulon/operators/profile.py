@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabulon.functions.columns import as_double, check_nulls_mode, col, type_name
 from tabulon.functions.metrics import METRIC_NAMES, metric_fields, null_metric_fields
 
+PACKED = "_profile"
 
-def profile_table(df: DataFrame, nulls: str = "zero") -> DataFrame:
-    """Profile every column of ``df`` with a single aggregate.
 
-    One row per column, in schema order: ``ordinal, column_name, data_type,
-    total_count, null_count, null_fraction`` and the eight statistics of
-    :func:`tabulon.operators.summary.numeric_summary`, which are null for
-    non-numeric columns.  ``nulls`` chooses whether a null is summarized as
-    0.0 (``"zero"``) or left out (``"skip"``); the null counts always cover
-    every row.
-    """
+def profile_packed(df: DataFrame, nulls: str = "zero") -> Column:
+    """One aggregate expression holding the profile struct of every column."""
     check_nulls_mode(nulls)
     total = F.count(F.lit(1))
     structs = []
@@ -41,16 +35,30 @@ def profile_table(df: DataFrame, nulls: str = "zero") -> DataFrame:
         )
     if not structs:
         raise ValueError("cannot profile a table without columns")
-    return (
-        df.agg(F.array(*structs).alias("_profile"))
-        .select(F.inline("_profile"))
-        .select(
-            "ordinal",
-            "column_name",
-            "data_type",
-            "total_count",
-            "null_count",
-            F.try_divide(F.col("null_count"), F.col("total_count")).cast("double").alias("null_fraction"),
-            *METRIC_NAMES,
-        )
+    return F.array(*structs).alias(PACKED)
+
+
+def finish_profile(packed: DataFrame) -> DataFrame:
+    """Unpack the aggregate of :func:`profile_packed` into one row per column."""
+    return packed.select(F.inline(PACKED)).select(
+        "ordinal",
+        "column_name",
+        "data_type",
+        "total_count",
+        "null_count",
+        F.try_divide(F.col("null_count"), F.col("total_count")).cast("double").alias("null_fraction"),
+        *METRIC_NAMES,
     )
+
+
+def profile_table(df: DataFrame, nulls: str = "zero") -> DataFrame:
+    """Profile every column of ``df`` with a single aggregate.
+
+    One row per column, in schema order: ``ordinal, column_name, data_type,
+    total_count, null_count, null_fraction`` and the eight statistics of
+    :func:`tabulon.operators.summary.numeric_summary`, which are null for
+    non-numeric columns.  ``nulls`` chooses whether a null is summarized as
+    0.0 (``"zero"``) or left out (``"skip"``); the null counts always cover
+    every row.
+    """
+    return finish_profile(df.agg(profile_packed(df, nulls)))

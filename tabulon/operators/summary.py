@@ -21,12 +21,31 @@ from tabulon.functions.metrics import METRIC_NAMES, metric_fields
 from tabulon.functions.vectors import densify_column, slots
 from tabulon.operators.features import numeric_names
 
+PACKED = "_summary"
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``total_count``, every row counted, nulls and repeats included."""
     return df.agg(F.count(F.lit(1)).alias("total_count"))
 
 
+def _packed(columns: list[tuple[Column, Column]], key_name: str, metrics: Sequence[str]) -> Column:
+    """One aggregate expression holding ``(key, metrics...)`` per ``(key, x)`` pair."""
+    metrics = tuple(metrics)
+    unknown = set(metrics) - set(METRIC_NAMES)
+    if unknown:
+        raise ValueError(f"unknown metrics: {sorted(unknown)}")
+    if not columns:
+        raise ValueError("no numeric columns to summarize")
+    structs = [F.struct(key.alias(key_name), *metric_fields(x, metrics)) for key, x in columns]
+    return F.array(*structs).alias(PACKED)
+
+
+def finish_summary(packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unpack a packed summary aggregate into one row per column (and group)."""
+    return packed.select(*[col(b) for b in by], F.inline(PACKED))
+
+
 def _summarize(
     df: DataFrame,
     columns: list[tuple[Column, Column]],
@@ -34,19 +53,20 @@ def _summarize(
     metrics: Sequence[str],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate ``(key, x)`` pairs into one row per key (and group)."""
-    metrics = tuple(metrics)
-    unknown = set(metrics) - set(METRIC_NAMES)
-    if unknown:
-        raise ValueError(f"unknown metrics: {sorted(unknown)}")
-    schema_fields = [F.lit(None).cast("string").alias(key_name)] + [
-        F.lit(None).cast("bigint" if m in ("n", "nonzeros") else "double").alias(m) for m in metrics
-    ]
-    structs = [F.struct(key.alias(key_name), *metric_fields(x, metrics)) for key, x in columns]
-    packed = F.array(*structs) if structs else F.array(F.struct(*schema_fields))
+    """Aggregate ``(key, x)`` pairs into one row per key (and group); no pairs gives no rows."""
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], f"{key_name} string, " + ", ".join(f"{m} {'bigint' if m in ('n', 'nonzeros') else 'double'}" for m in metrics)
+        )
     grouped = df.groupBy(*[col(b) for b in by]) if by else df.groupBy()
-    out = grouped.agg(packed.alias("_summary")).select(*[col(b) for b in by], F.inline("_summary"))
-    return out if structs else out.where(F.lit(False))
+    return finish_summary(grouped.agg(_packed(columns, key_name, metrics)), by)
+
+
+def numeric_summary_packed(df: DataFrame, cols: Sequence[str] | None = None, nulls: str = "zero") -> Column:
+    """The aggregate behind :func:`numeric_summary`, for use in streaming aggregations."""
+    check_nulls_mode(nulls)
+    names = numeric_names(df, cols)
+    return _packed([(F.lit(name), as_double(col(name), nulls)) for name in names], "column_name", METRIC_NAMES)
 
 
 def numeric_summary(
@@ -86,9 +106,10 @@ def vector_summary(
     dense = densify_column(df, features)
     if size is None:
         size = df.agg(F.max(F.size(dense))).first()[0] or 0
-    xs = slots(dense, size)
-    columns = [(F.lit(i), x) for i, x in enumerate(xs)]
-    out = _summarize(df, columns, "slot", metrics)
+    # Densify once per row, then read plain slot columns in every aggregate.
+    staged = df.select(dense.alias("_features")).select(*[x.alias(f"_s{i}") for i, x in enumerate(slots(F.col("_features"), size))])
+    columns = [(F.lit(i), F.col(f"_s{i}")) for i in range(size)]
+    out = _summarize(staged, columns, "slot", metrics)
     return out.withColumn("slot", F.col("slot").cast("int"))
 
 

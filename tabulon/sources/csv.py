@@ -27,10 +27,10 @@ def read_csv(
     extra pass over the files): int, then bigint, then double (NaN and
     Infinity included), else string.  Pass a schema to skip inference.
     """
-    reader = spark.read.options(**{**CSV_DEFAULTS, **{k: str(v) for k, v in options.items()}})
-    if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
+    settings = {**CSV_DEFAULTS, "inferSchema": "true" if schema is None else "false"}
+    settings.update({k: str(v) for k, v in options.items()})
+    reader = spark.read.options(**settings)
+    if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
