@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 METRIC_NAMES = ("n", "nonzeros", "min", "mean", "max", "norm_l1", "norm_l2", "variance")
 
-NAN = F.lit(float("nan"))
+
+
+def nan() -> Column:
+    """A NaN literal (built on use, so importing needs no Spark session)."""
+    return F.lit(float("nan"))
 
 
 def n(x: Column) -> Column:
@@ -54,7 +58,7 @@ def variance(x: Column) -> Column:
     ``var_samp`` alone returns null for one value, so that case is patched,
     keeping NaN when the lone value is NaN.
     """
-    single = F.when(F.isnan(F.sum(x)), NAN).otherwise(F.lit(0.0))
+    single = F.when(F.isnan(F.sum(x)), nan()).otherwise(F.lit(0.0))
     return F.when(F.count(x) == 1, single).otherwise(F.var_samp(x))
 
 
