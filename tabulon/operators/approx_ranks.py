@@ -3,7 +3,7 @@
 One aggregate pass builds a quantile sketch of every feature on a fixed
 probability grid (plus exact counts of NaN).  The grid, ``features x grid``
 numbers, is collected once; each row's rank is then read off it with a
-binary search, and a second pass computes Pearson over those ranks.  With a
+binary search written as one SQL fold, and a second pass computes Pearson over those ranks.  With a
 grid of ``g`` points and sketch accuracy ``a`` a value's estimated rank is
 off by about ``n / g + n / a`` positions, which moves a correlation by far
 less than 0.01 for ``g = 1000``.  Ties stay exact in the limit: a value
@@ -35,7 +35,7 @@ def _double_array(values: list[float]) -> Column:
 
 
 def _count_below(bounds: str, size: int, x: str, op: str) -> Column:
-    """Number of elements of the sorted array column ``bounds`` that are ``op`` ``x``.
+    """Number of elements of the sorted array ``bounds`` that are ``op`` ``x``.
 
     A binary search written as a fold over ``ceil(log2(size + 1))`` steps, so
     it stays a single SQL expression evaluated inside the task.
@@ -66,20 +66,25 @@ def approx_spearman_matrix(
             F.count(x).alias(f"n{k}"),
         ]
     sketch = wide.agg(*aggs).first()
-    staged = wide
+    # Each value's position in its feature's sorted grid (the grid points
+    # below it, and at or below it) comes from a binary search written as one
+    # SQL fold; the grid is an inline literal, shared by every row.
+    grids = {k: sorted(sketch[f"q{k}"]) for k in range(d) if sketch[f"q{k}"]}
+    positions = []
+    for k, bounds in grids.items():
+        literal = "array(" + ", ".join(_double_literal(float(v)) for v in bounds) + ")"
+        positions.append(_count_below(literal, len(bounds), f"x{k}", "<").alias(f"lt{k}"))
+        positions.append(_count_below(literal, len(bounds), f"x{k}", "<=").alias(f"le{k}"))
+    staged = wide.select(*[F.col(f"x{k}") for k in range(d)], *positions)
     ranks = []
     for k in range(d):
-        bounds = sorted(sketch[f"q{k}"] or [])
         nans = int(sketch[f"nan{k}"])
         finite = int(sketch[f"n{k}"]) - nans
-        if not bounds:
-            ranks.append(F.lit(finite + (nans + 1) / 2.0))
+        nan_rank = F.lit(finite + (nans + 1) / 2.0)
+        if k not in grids:
+            ranks.append(nan_rank)
             continue
-        staged = staged.withColumn(f"g{k}", _double_array(bounds))
-        below = _count_below(f"g{k}", len(bounds), f"x{k}", "<")
-        upto = _count_below(f"g{k}", len(bounds), f"x{k}", "<=")
-        on_grid = (below + upto) / F.lit(2.0 * len(bounds))
-        x = F.col(f"x{k}")
-        ranks.append(F.when(F.isnan(x), F.lit(finite + (nans + 1) / 2.0)).otherwise(on_grid * finite + 0.5))
+        on_grid = (F.col(f"lt{k}") + F.col(f"le{k}")) / F.lit(2.0 * len(grids[k]))
+        ranks.append(F.when(F.isnan(f"x{k}"), nan_rank).otherwise(on_grid * finite + 0.5))
     cells = _pearson_cells(staged, ranks).withColumnRenamed("value", "spearman")
     return _label(cells, names, ["spearman"])

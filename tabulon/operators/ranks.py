@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from tabulon.plans.lineage import materialize
+
 HOT_FRACTION = 1e-4
 
 
@@ -43,7 +45,9 @@ def value_ranks(long: DataFrame, buckets: int | None = None) -> DataFrame:
     """
     spark = long.sparkSession
     p = buckets or _bucket_count(long)
-    counts = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c"))
+    # The distinct-value counts feed three steps (cut points, windows, bucket
+    # totals); checkpointing them computes the aggregation once.
+    counts = materialize(long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c")))
     probs = [k / p for k in range(1, p)]
     cut_rows = (
         counts.groupBy("i")
