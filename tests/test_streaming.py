@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
 from tabulon.plans.manifests import load_manifest_typed
@@ -78,7 +76,10 @@ def test_dedup_and_profile_of_table_streams(spark, tmp_path):
     rows = [(1, 0), (1, 0), (2, 1), (2, 0)]
     spark.createDataFrame(rows[:2], "PassengerId bigint, Survived int").coalesce(1).write.parquet(source)
     schema = "PassengerId bigint, Survived int"
-    stream = lambda: spark.readStream.schema(schema).parquet(source)
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(source)
+
     run(ST.start_dedup(stream(), ["PassengerId", "Survived"], str(tmp_path / "ck"), str(tmp_path / "out")))
     run(ST.start_running_profile(stream(), str(tmp_path / "ckp"), str(tmp_path / "profile")))
     spark.createDataFrame(rows[1:], schema).coalesce(1).write.mode("append").parquet(source)
@@ -106,7 +107,10 @@ def test_file_arrivals_and_late_days(spark, tmp_path):
         ("manifest_20260110_0000001.csv", 3, rec, day + dt.timedelta(days=1)),
     ]
     spark.createDataFrame(early, schema).coalesce(1).write.parquet(source)
-    stream = lambda: spark.readStream.schema(schema).parquet(source)
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(source)
+
     run(SM.start_file_arrivals(stream(), str(tmp_path / "ck1"), str(tmp_path / "arrivals")))
     run(SM.start_daily_records(stream(), str(tmp_path / "ck2"), str(tmp_path / "daily"), delay="2 days"))
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(source)
@@ -118,4 +122,3 @@ def test_file_arrivals_and_late_days(spark, tmp_path):
     daily = {r.sailing_date: r.records for r in SM.read_daily_records(spark, str(tmp_path / "daily")).collect()}
     # The Jan 10 records of the second batch arrive after the watermark passed Jan 18 and are dropped.
     assert daily == {dt.date(2026, 1, 10): 1, dt.date(2026, 1, 20): 1}
-    assert F is not None
