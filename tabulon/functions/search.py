@@ -1,0 +1,29 @@
+"""Binary search in a sorted array, as one SQL expression."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_before(array_sql: str, value_sql: str, op: str, max_size: int) -> Column:
+    """Number of elements ``e`` of the sorted array ``array_sql`` with ``e op value``.
+
+    ``op`` is ``<`` (elements strictly below the value) or ``<=``.  The search
+    is a fold over ``ceil(log2(max_size + 1))`` halving steps that stops
+    moving once the range is empty, so it works for any array of at most
+    ``max_size`` elements, literal or column.  Spark orders NaN above every
+    number, so a NaN value counts every element.
+    """
+    if op not in ("<", "<="):
+        raise ValueError(f"op must be '<' or '<=', got {op!r}")
+    steps = max(1, math.ceil(math.log2(max_size + 1)))
+    mid = "CAST((acc.lo + acc.hi) div 2 AS INT)"
+    return F.expr(
+        f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({array_sql})), "
+        f"(acc, s) -> CASE WHEN acc.lo >= acc.hi THEN acc "
+        f"WHEN element_at({array_sql}, {mid} + 1) {op} {value_sql} THEN named_struct('lo', {mid} + 1, 'hi', acc.hi) "
+        f"ELSE named_struct('lo', acc.lo, 'hi', {mid}) END, acc -> acc.lo)"
+    )

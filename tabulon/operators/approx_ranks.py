@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.functions.search import count_before
 from tabulon.operators.correlation import _feature_frame, _label, _pearson_cells
 
 GRID = 1000
@@ -34,22 +35,6 @@ def _double_array(values: list[float]) -> Column:
     return F.expr("array(" + ", ".join(_double_literal(float(v)) for v in values) + ")")
 
 
-def _count_below(bounds: str, size: int, x: str, op: str) -> Column:
-    """Number of elements of the sorted array ``bounds`` that are ``op`` ``x``.
-
-    A binary search written as a fold over ``ceil(log2(size + 1))`` steps, so
-    it stays a single SQL expression evaluated inside the task.
-    """
-    steps = max(1, math.ceil(math.log2(size + 1)))
-    mid = "CAST((acc.lo + acc.hi) div 2 AS INT)"
-    return F.expr(
-        f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', {size}), "
-        f"(acc, s) -> CASE WHEN acc.lo >= acc.hi THEN acc "
-        f"WHEN element_at({bounds}, {mid} + 1) {op} {x} THEN named_struct('lo', {mid} + 1, 'hi', acc.hi) "
-        f"ELSE named_struct('lo', acc.lo, 'hi', {mid}) END, acc -> acc.lo)"
-    )
-
-
 def approx_spearman_matrix(
     df: DataFrame, features, size: int | None = None, grid: int = GRID, accuracy: int = ACCURACY
 ) -> DataFrame:
@@ -73,8 +58,8 @@ def approx_spearman_matrix(
     positions = []
     for k, bounds in grids.items():
         literal = "array(" + ", ".join(_double_literal(float(v)) for v in bounds) + ")"
-        positions.append(_count_below(literal, len(bounds), f"x{k}", "<").alias(f"lt{k}"))
-        positions.append(_count_below(literal, len(bounds), f"x{k}", "<=").alias(f"le{k}"))
+        positions.append(count_before(literal, f"x{k}", "<", len(bounds)).alias(f"lt{k}"))
+        positions.append(count_before(literal, f"x{k}", "<=", len(bounds)).alias(f"le{k}"))
     staged = wide.select(*[F.col(f"x{k}") for k in range(d)], *positions)
     ranks = []
     for k in range(d):

@@ -5,9 +5,9 @@ without ever sorting a whole feature in one task:
 
 1. count every distinct ``(feature, value)`` (partial aggregation collapses
    repeated values before the shuffle);
-2. cut each feature's distinct values into buckets at approximate quantiles
-   (a few boundaries per feature, collected once so every branch of the plan
-   sees the same cut);
+2. cut each feature's distinct values into buckets of about a million at
+   approximate quantiles (the cut points, at most ``MAX_BUCKETS`` per feature,
+   are collected once so every branch of the plan sees the same cut);
 3. inside each ``(feature, bucket)`` window, take the running count of
    smaller values; a small table of bucket totals gives each bucket's offset;
 4. ``rank = offset + smaller values in bucket + (count + 1) / 2``, so tied
@@ -22,18 +22,26 @@ in which no key is hot.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from tabulon.functions.search import count_before
 from tabulon.plans.lineage import materialize
 
 HOT_FRACTION = 1e-4
+# Distinct values of one feature ranked by one window task.
+ROWS_PER_BUCKET = 1_000_000
+# Cut points collected per feature; bounds the driver and the broadcast.
+MAX_BUCKETS = 100_000
 
 
-def _bucket_count(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, parts)
+def _buckets_for(distinct: int, buckets: int | None) -> int:
+    if buckets is not None:
+        return max(1, buckets)
+    return min(MAX_BUCKETS, max(1, math.ceil(distinct / ROWS_PER_BUCKET)))
 
 
 def value_ranks(long: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -41,35 +49,38 @@ def value_ranks(long: DataFrame, buckets: int | None = None) -> DataFrame:
 
     ``long`` has columns ``i`` (int) and ``v`` (double).  ``c`` is the number
     of rows holding the value; ``hot`` marks values with at least
-    ``HOT_FRACTION`` of their feature's rows.
+    ``HOT_FRACTION`` of their feature's rows.  Each feature's distinct values
+    are cut into ``ceil(distinct / ROWS_PER_BUCKET)`` buckets (or ``buckets``).
     """
     spark = long.sparkSession
-    p = buckets or _bucket_count(long)
-    # The distinct-value counts feed three steps (cut points, windows, bucket
-    # totals); checkpointing them computes the aggregation once.
+    # The distinct-value counts feed every later step; checkpointing them
+    # computes the aggregation once.
     counts = materialize(long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c")))
-    probs = [k / p for k in range(1, p)]
-    cut_rows = (
-        counts.groupBy("i")
-        .agg(
-            F.percentile_approx(F.when(~F.isnan("v"), F.col("v")), probs, 10000).alias("bounds"),
-            F.sum("c").alias("n"),
-        )
-        .collect()
-    )
+    sizes = counts.groupBy("i").agg(F.count(F.lit(1)).alias("distinct"), F.sum("c").alias("n")).collect()
+    plan = {int(r["i"]): (_buckets_for(int(r["distinct"]), buckets), int(r["n"])) for r in sizes}
+    sketches = [
+        F.percentile_approx(
+            F.when((F.col("i") == k) & ~F.isnan("v"), F.col("v")),
+            [q / p for q in range(1, p)],
+            max(10_000, 10 * p),
+        ).alias(f"q{k}")
+        for k, (p, _) in plan.items()
+        if p > 1
+    ]
+    cut_points = counts.agg(*sketches).first().asDict() if sketches else {}
     cut_schema = StructType(
         [
             StructField("i", IntegerType(), False),
-            StructField("bounds", ArrayType(DoubleType()), True),
+            StructField("bounds", ArrayType(DoubleType()), False),
             StructField("n", LongType(), False),
         ]
     )
     cuts = spark.createDataFrame(
-        [(int(r["i"]), sorted(set(r["bounds"] or [])), int(r["n"])) for r in cut_rows], cut_schema
+        [(k, sorted(set(cut_points.get(f"q{k}") or [])), n) for k, (_, n) in plan.items()], cut_schema
     )
     bucketed = (
         counts.join(F.broadcast(cuts), "i")
-        .withColumn("b", F.size(F.filter(F.coalesce("bounds", F.array().cast("array<double>")), lambda x: x <= F.col("v"))))
+        .withColumn("b", count_before("bounds", "v", "<=", MAX_BUCKETS))
         .withColumn("hot", F.col("c") >= F.col("n") * F.lit(HOT_FRACTION))
         .drop("bounds", "n")
     )

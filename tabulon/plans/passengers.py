@@ -181,13 +181,16 @@ def outcome_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome ids that match no passenger row, with their outcome row counts."""
     counted = outcomes(spark, folder).groupBy("PassengerId").agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.join(passengers(spark, folder).select("PassengerId"), "PassengerId", "left_anti")
+    # Distinct ids first: a heavily repeated passenger id cannot skew the join.
+    known = passengers(spark, folder).select("PassengerId").distinct()
+    return counted.join(known, "PassengerId", "left_anti")
 
 
 def passengers_without_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Passenger ids that have no outcome row at all, with their passenger row counts."""
     counted = passengers(spark, folder).groupBy("PassengerId").agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.join(outcomes(spark, folder).select("PassengerId"), "PassengerId", "left_anti")
+    labeled = outcomes(spark, folder).select("PassengerId").distinct()
+    return counted.join(labeled, "PassengerId", "left_anti")
 
 
 # ------------------------------------------------------------ labeled rows

@@ -1,0 +1,28 @@
+"""The SQL binary search against Python's bisect."""
+
+from __future__ import annotations
+
+import math
+import random
+from bisect import bisect_left, bisect_right
+
+from tabulon.functions.search import count_before
+
+
+def test_binary_search_matches_bisect(spark):
+    rng = random.Random(8)
+    cases = []
+    for size in (0, 1, 2, 7, 64, 100):
+        arr = sorted(rng.choice([0.0, 1.0, 2.5, -3.0, rng.random()]) for _ in range(size))
+        for x in [-5.0, 0.0, 1.0, 2.5, 0.3, 9.0, math.nan, math.inf, -math.inf]:
+            cases.append((arr, x))
+    df = spark.createDataFrame(cases, "arr array<double>, x double")
+    got = df.select(
+        "arr", "x", count_before("arr", "x", "<", 128).alias("lt"), count_before("arr", "x", "<=", 128).alias("le")
+    ).collect()
+    for r in got:
+        arr, x = list(r.arr), r.x
+        if math.isnan(x):
+            assert r.lt == r.le == len(arr)
+        else:
+            assert r.lt == bisect_left(arr, x) and r.le == bisect_right(arr, x), (arr, x)
