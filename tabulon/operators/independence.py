@@ -12,14 +12,15 @@ because an empty cell contributes exactly its expected count ``E``.  No
 continuity correction is applied.  The p-value is the chi-square upper tail,
 evaluated JVM-side.  A feature with one category (or a single class) has 0
 degrees of freedom, statistic 0 and p-value 1.  More than ``max_categories``
-categories or classes is an error, which catches continuous inputs.
+categories or classes is an error, which catches continuous inputs.  The
+observed cells are read once; every total is a window over them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -57,38 +58,37 @@ def contingency_counts(long: DataFrame) -> DataFrame:
     return long.groupBy("feature_index", "value", "label").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where a null key matches a null key (null is a category)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
-
-
 def chi_square_from_long(long: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """``feature_index, statistic, degrees_of_freedom, p_value`` for each feature."""
-    cells = contingency_counts(long).withColumnRenamed("count", "o")
-    by_value = cells.groupBy("feature_index", "value").agg(F.sum("o").alias("r"))
-    by_label = cells.groupBy("feature_index", "label").agg(F.sum("o").alias("k"))
-    sizes = (
-        by_value.groupBy("feature_index")
-        .agg(F.count(F.lit(1)).alias("categories"), F.sum("r").alias("rows"))
-        .join(by_label.groupBy("feature_index").agg(F.count(F.lit(1)).alias("classes")), "feature_index")
+    """``feature_index, statistic, degrees_of_freedom, p_value`` for each feature.
+
+    The observed cells are aggregated once; category totals, class totals,
+    the grand total and the numbers of categories and classes are windows
+    over those cells (a null category is a group like any other), so the
+    input is read once.
+    """
+    by_value = Window.partitionBy("feature_index", "value")
+    by_label = Window.partitionBy("feature_index", "label")
+    by_feature = Window.partitionBy("feature_index")
+    cells = (
+        contingency_counts(long)
+        .withColumnRenamed("count", "o")
+        .withColumn("r", F.sum("o").over(by_value))
+        .withColumn("new_value", (F.row_number().over(by_value.orderBy("label")) == 1).cast("long"))
+        .withColumn("k", F.sum("o").over(by_label))
+        .withColumn("new_label", (F.row_number().over(by_label.orderBy("value")) == 1).cast("long"))
+        .withColumn("rows", F.sum("o").over(by_feature))
     )
-    full = _null_safe_join(cells, by_value, ["feature_index", "value"])
-    full = _null_safe_join(full, by_label, ["feature_index", "label"]).join(sizes, "feature_index")
     expected = F.col("r").cast("double") * F.col("k").cast("double") / F.col("rows").cast("double")
     observed = F.col("o").cast("double")
-    sums = full.groupBy("feature_index").agg(
+    sums = cells.groupBy("feature_index").agg(
         F.sum((observed - expected) * (observed - expected) / expected).alias("s"),
         F.sum(expected).alias("e"),
-        F.first("categories").alias("categories"),
-        F.first("classes").alias("classes"),
+        F.sum("new_value").alias("categories"),
+        F.sum("new_label").alias("classes"),
         F.first("rows").alias("rows"),
     )
     dof = (F.col("categories") - 1) * (F.col("classes") - 1)
+    # Empty cells are not in the table; each contributes its expected count.
     raw = F.greatest(F.col("s") + (F.col("rows").cast("double") - F.col("e")), F.lit(0.0))
     too_many = (F.col("categories") > max_categories) | (F.col("classes") > max_categories)
     statistic = F.when(too_many, F.raise_error(F.lit(f"more than {max_categories} categories or classes"))).otherwise(
