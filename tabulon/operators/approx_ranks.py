@@ -3,8 +3,9 @@
 One aggregate pass builds a quantile sketch of every feature on a fixed
 probability grid (plus exact counts of NaN).  The grid, ``features x grid``
 numbers, is collected once; each row's rank is then read off it with a
-binary search written as one SQL fold, and a second pass computes Pearson over those ranks.  With a
-grid of ``g`` points and sketch accuracy ``a`` a value's estimated rank is
+vectorized binary search (an Arrow-batched pandas function, since Spark has
+no built-in search in a sorted array), and a second pass computes Pearson
+over those ranks.  With a grid of ``g`` points and sketch accuracy ``a`` a value's estimated rank is
 off by about ``n / g + n / a`` positions, which moves a correlation by far
 less than 0.01 for ``g = 1000``.  Ties stay exact in the limit: a value
 spanning many grid points gets the midpoint of the grid points it spans,
@@ -16,10 +17,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tabulon.functions.search import count_before
 from tabulon.operators.correlation import _feature_frame, _label, _pearson_cells
 
 GRID = 1000
@@ -35,6 +38,37 @@ def _double_array(values: list[float]) -> Column:
     return F.expr("array(" + ", ".join(_double_literal(float(v)) for v in values) + ")")
 
 
+def _grid_ranks(grids: list, finite: list[int], nans: list[int]):
+    """Arrow-batched ranks read off each feature's sorted grid with ``numpy.searchsorted``.
+
+    A value's rank is the midpoint of the grid points below it and at or
+    below it, scaled to the number of non-NaN rows; NaN takes the shared rank
+    above every number.  The grids (features x grid size numbers) travel with
+    the function to the tasks.
+    """
+    d = len(grids)
+    schema = StructType([StructField(f"r{k}", DoubleType()) for k in range(d)])
+
+    @F.pandas_udf(schema)
+    def rank(batch: pd.DataFrame) -> pd.DataFrame:
+        out = {}
+        for k in range(d):
+            x = batch.iloc[:, k].to_numpy(dtype=float)
+            nan_rank = finite[k] + (nans[k] + 1) / 2.0
+            grid = grids[k]
+            if grid is None:
+                r = np.full(len(x), nan_rank)
+            else:
+                below = np.searchsorted(grid, x, side="left")
+                upto = np.searchsorted(grid, x, side="right")
+                r = (below + upto) / (2.0 * len(grid)) * finite[k] + 0.5
+                r[np.isnan(x)] = nan_rank
+            out[f"r{k}"] = r
+        return pd.DataFrame(out)
+
+    return rank
+
+
 def approx_spearman_matrix(
     df: DataFrame, features, size: int | None = None, grid: int = GRID, accuracy: int = ACCURACY
 ) -> DataFrame:
@@ -51,25 +85,11 @@ def approx_spearman_matrix(
             F.count(x).alias(f"n{k}"),
         ]
     sketch = wide.agg(*aggs).first()
-    # Each value's position in its feature's sorted grid (the grid points
-    # below it, and at or below it) comes from a binary search written as one
-    # SQL fold; the grid is an inline literal, shared by every row.
-    grids = {k: sorted(sketch[f"q{k}"]) for k in range(d) if sketch[f"q{k}"]}
-    positions = []
-    for k, bounds in grids.items():
-        literal = "array(" + ", ".join(_double_literal(float(v)) for v in bounds) + ")"
-        positions.append(count_before(literal, f"x{k}", "<", len(bounds)).alias(f"lt{k}"))
-        positions.append(count_before(literal, f"x{k}", "<=", len(bounds)).alias(f"le{k}"))
-    staged = wide.select(*[F.col(f"x{k}") for k in range(d)], *positions)
-    ranks = []
-    for k in range(d):
-        nans = int(sketch[f"nan{k}"])
-        finite = int(sketch[f"n{k}"]) - nans
-        nan_rank = F.lit(finite + (nans + 1) / 2.0)
-        if k not in grids:
-            ranks.append(nan_rank)
-            continue
-        on_grid = (F.col(f"lt{k}") + F.col(f"le{k}")) / F.lit(2.0 * len(grids[k]))
-        ranks.append(F.when(F.isnan(f"x{k}"), nan_rank).otherwise(on_grid * finite + 0.5))
+    grids = [np.sort(np.asarray(sketch[f"q{k}"], dtype=float)) if sketch[f"q{k}"] else None for k in range(d)]
+    nans = [int(sketch[f"nan{k}"]) for k in range(d)]
+    finite = [int(sketch[f"n{k}"]) - nans[k] for k in range(d)]
+    rank = _grid_ranks(grids, finite, nans)
+    staged = wide.select(rank(F.struct(*[F.col(f"x{k}") for k in range(d)])).alias("r")).select("r.*")
+    ranks = [F.col(f"r{k}") for k in range(d)]
     cells = _pearson_cells(staged, ranks).withColumnRenamed("value", "spearman")
     return _label(cells, names, ["spearman"])
