@@ -44,12 +44,12 @@ def _buckets_for(distinct: int, buckets: int | None) -> int:
     return min(MAX_BUCKETS, max(1, math.ceil(distinct / ROWS_PER_BUCKET)))
 
 
-def value_ranks(long: DataFrame, buckets: int | None = None) -> DataFrame:
+def value_ranks(long: DataFrame, buckets: int | None = None, hot_fraction: float = HOT_FRACTION) -> DataFrame:
     """``(i, v, c, rank, hot)``: the average rank of every distinct value ``v`` of feature ``i``.
 
     ``long`` has columns ``i`` (int) and ``v`` (double).  ``c`` is the number
     of rows holding the value; ``hot`` marks values with at least
-    ``HOT_FRACTION`` of their feature's rows.  Each feature's distinct values
+    ``hot_fraction`` of their feature's rows.  Each feature's distinct values
     are cut into ``ceil(distinct / ROWS_PER_BUCKET)`` buckets (or ``buckets``).
     """
     spark = long.sparkSession
@@ -81,7 +81,7 @@ def value_ranks(long: DataFrame, buckets: int | None = None) -> DataFrame:
     bucketed = (
         counts.join(F.broadcast(cuts), "i")
         .withColumn("b", count_before("bounds", "v", "<=", MAX_BUCKETS))
-        .withColumn("hot", F.col("c") >= F.col("n") * F.lit(HOT_FRACTION))
+        .withColumn("hot", F.col("c") >= F.col("n") * F.lit(hot_fraction))
         .drop("bounds", "n")
     )
     in_bucket = Window.partitionBy("i", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
@@ -117,9 +117,9 @@ def attach_ranks(long: DataFrame, ranks: DataFrame) -> DataFrame:
     return hits.unionByName(misses)
 
 
-def rank_arrays(long: DataFrame, buckets: int | None = None) -> DataFrame:
+def rank_arrays(long: DataFrame, buckets: int | None = None, hot_fraction: float = HOT_FRACTION) -> DataFrame:
     """One row per ``rid`` with ``ranks``, its features' average ranks in feature order."""
-    ranked = attach_ranks(long, value_ranks(long, buckets))
+    ranked = attach_ranks(long, value_ranks(long, buckets, hot_fraction))
     return ranked.groupBy("rid").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("i", "rank"))), lambda s: s["rank"]).alias("ranks")
     )

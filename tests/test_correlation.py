@@ -99,7 +99,8 @@ def brute_average_ranks(column):
     return ranks
 
 
-def test_distributed_ranks_match_brute_force(spark):
+@pytest.mark.parametrize("hot_fraction", [1e-4, 0.05, 1.0])
+def test_distributed_ranks_match_brute_force(spark, hot_fraction):
     rng = random.Random(7)
     n = 400
     # Heavy ties (a value holding a third of the rows), NaNs, negatives and zeros.
@@ -111,7 +112,8 @@ def test_distributed_ranks_match_brute_force(spark):
     rows = [(k, [columns[c][k] for c in range(3)]) for k in range(n)]
     df = spark.createDataFrame(rows, "rid long, xs array<double>")
     long = df.select("rid", F.posexplode("xs").alias("i", "v"))
-    got = {r.rid: r.ranks for r in rank_arrays(long, buckets=5).collect()}
+    # 1e-4 sends every value through the broadcast, 1.0 none, 0.05 a mix.
+    got = {r.rid: r.ranks for r in rank_arrays(long, buckets=5, hot_fraction=hot_fraction).collect()}
     for c in range(3):
         expected = brute_average_ranks(columns[c])
         for k in range(n):
