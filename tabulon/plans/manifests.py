@@ -52,10 +52,10 @@ def profile_manifest_csv(spark: SparkSession, folder: str, output: str) -> DataF
     """The main profiling job: types, null counts and numeric summary per column.
 
     The profile is one aggregate over one scan of the files (after the
-    schema-inference pass); it is written as a Parquet table at ``output``
-    and returned from there.
+    schema-inference pass); it is written as a Parquet table at ``output``,
+    which must not exist yet, and returned from there.
     """
-    profile_table(read_manifest_csv(spark, folder)).coalesce(1).write.mode("overwrite").parquet(output)
+    profile_table(read_manifest_csv(spark, folder)).coalesce(1).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -89,13 +89,14 @@ def load_manifest_typed(spark: SparkSession, folder: str, output: str) -> tuple[
 
     ``output/typed`` holds one row per valid record with its file name and
     line number; ``output/quarantine`` holds every other record line with the
-    reason.  Both are overwritten, so a rerun over the same files gives the
-    same tables.  Returns the two tables as written.
+    reason.  ``output`` must not exist yet: nothing is replaced, and a rerun
+    over the same files into a new folder gives the same tables (line numbers
+    come from the files, not from the run).  Returns the two tables as written.
     """
     classified = classified_lines(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid_records(classified).write.mode("overwrite").parquet(f"{output}/typed")
-        quarantined(classified).write.mode("overwrite").parquet(f"{output}/quarantine")
+        valid_records(classified).write.mode("errorifexists").parquet(f"{output}/typed")
+        quarantined(classified).write.mode("errorifexists").parquet(f"{output}/quarantine")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")

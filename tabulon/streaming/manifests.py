@@ -52,17 +52,19 @@ def start_incremental_load(
     """Load manifest files as they arrive, each exactly once, into ``typed`` and ``quarantine``.
 
     Each micro-batch is loaded with the batch rules (declared schema, line
-    numbers, quarantine reasons) and written under ``batch_id=<n>``, replacing
-    anything a failed attempt of the same batch left behind; the checkpoint
-    records which files were committed, so a restart continues with the
-    files not yet loaded.  A file sent again under a new name is a new file.
+    numbers, quarantine reasons) and appended under ``batch_id=<n>``; the
+    checkpoint records which files were committed, so a restart continues
+    with the files not yet loaded.  A batch replayed after a failure appends
+    the same rows again, which :func:`read_loaded` drops by their key (file
+    name and line number); nothing is ever deleted.  A file sent again under
+    a new name is a new file.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify(number_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid_records(classified).write.mode("overwrite").parquet(f"{output}/typed/batch_id={batch_id}")
-            quarantined(classified).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+            valid_records(classified).write.mode("append").parquet(f"{output}/typed/batch_id={batch_id}")
+            quarantined(classified).write.mode("append").parquet(f"{output}/quarantine/batch_id={batch_id}")
         finally:
             classified.unpersist()
 
@@ -75,8 +77,11 @@ def start_incremental_load(
 
 
 def read_loaded(spark: SparkSession, output: str, table: str = "typed") -> DataFrame:
-    """The ``typed`` or ``quarantine`` table written by :func:`start_incremental_load`."""
-    return spark.read.parquet(f"{output}/{table}").drop("batch_id")
+    """The ``typed`` or ``quarantine`` table written by :func:`start_incremental_load`.
+
+    Each record line appears once, even if its batch was written twice.
+    """
+    return spark.read.parquet(f"{output}/{table}").drop("batch_id").dropDuplicates(["file_name", "line_no"])
 
 
 def valid_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,8 +131,9 @@ def start_daily_records(lines: DataFrame, checkpoint: str, output: str, delay: s
     trails the latest sailing day seen by ``delay``, so once a day's window
     has fallen behind it, records of that day that are still arriving (such
     as files resent weeks later) are dropped and its state is released.
-    Each batch appends the days it changed under ``batch_id=<n>``;
-    :func:`read_daily_records` keeps the latest count of every day.
+    Each batch appends the days it changed under ``batch_id=<n>`` (nothing
+    is deleted); :func:`read_daily_records` keeps the latest count of every
+    day.
     """
     day = sailing_date(F.col("file_name"))
     records = parse_records(lines).select(
@@ -141,7 +147,7 @@ def start_daily_records(lines: DataFrame, checkpoint: str, output: str, delay: s
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
     return (
         counted.writeStream.outputMode("update")

@@ -3,8 +3,9 @@
 The aggregate state (counts, sums, moment buffers, minima and maxima) lives
 in Spark's state store under the checkpoint, so a restart resumes from the
 last committed batch and a file is never counted twice.  Each micro-batch
-overwrites the published table with the complete current result; replaying
-a batch after a failure rewrites the same table.
+appends the complete current result under ``batch_id=<n>``; nothing is ever
+deleted.  A batch replayed after a failure produces the same rows again, so
+:func:`read_published` takes the latest batch and drops repeated rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -29,7 +31,7 @@ def start_running_aggregate(
     aggregated = grouped.agg(packed)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(output)
+        finish(batch).write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -41,4 +43,7 @@ def start_running_aggregate(
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    """The latest complete result published by :func:`start_running_aggregate`."""
+    published = spark.read.parquet(output)
+    latest = published.agg(F.max("batch_id").alias("batch_id"))
+    return published.join(latest, "batch_id").drop("batch_id").distinct()

@@ -88,7 +88,7 @@ def test_declared_load_and_quarantine(spark, tmp_path):
     assert reasons == {3: "bad_number", 5: "field_count", 6: "field_count", 9: "bad_number"}
     assert all(not r.line.endswith("\r") for r in quarantine.collect())
     first = sorted(map(tuple, typed.collect()))
-    again, _ = load_manifest_typed(spark, folder, str(tmp_path / "out"))
+    again, _ = load_manifest_typed(spark, folder, str(tmp_path / "rerun"))
     assert sorted(map(tuple, again.collect())) == first
     kinds = {r.line_no: r.kind for r in classified_lines(spark, folder).collect()}
     assert kinds[1] == "header" and kinds[4] == "blank"
