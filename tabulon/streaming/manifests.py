@@ -143,7 +143,10 @@ def start_daily_records(lines: DataFrame, checkpoint: str, output: str, delay: s
         records.withWatermark("sailing_ts", delay)
         .groupBy(F.window("sailing_ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.to_date(F.col("window.start"), "UTC").alias("sailing_date"), "records")
+        .select(
+            F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / F.lit(86400)).cast("int")).alias("sailing_date"),
+            "records",
+        )
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
