@@ -76,6 +76,18 @@ def null_profile_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return null_profile(tagged, by=["file_name"])
 
 
+def numeric_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight statistics (nulls as 0.0) of each numeric column within each file.
+
+    A delivery whose fields are shifted or mistyped stands out by its means and
+    ranges next to the other files; the grouping keeps one partial buffer per
+    file and task, so a very large file does not land on one task.
+    """
+    df = read_manifest_csv(spark, folder)
+    tagged = df.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(f"`{c}`") for c in df.columns])
+    return numeric_summary(tagged, by=["file_name"])
+
+
 # ------------------------------------------------------- declared loading
 
 
