@@ -16,7 +16,6 @@ Two readings are offered:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,12 +104,11 @@ def load_manifest_typed(spark: SparkSession, folder: str, output: str) -> tuple[
     over the same files into a new folder gives the same tables (line numbers
     come from the files, not from the run).  Returns the two tables as written.
     """
-    classified = classified_lines(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_records(classified).write.mode("errorifexists").parquet(f"{output}/typed")
-        quarantined(classified).write.mode("errorifexists").parquet(f"{output}/quarantine")
-    finally:
-        classified.unpersist()
+    # Two reads of the files rather than caching every line: the files are
+    # splittable and the line numbers come out the same on every read.
+    classified = classified_lines(spark, folder)
+    valid_records(classified).write.mode("errorifexists").parquet(f"{output}/typed")
+    quarantined(classified).write.mode("errorifexists").parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")
 
 
