@@ -31,10 +31,16 @@ from tabulon.functions.vectors import densify_column
 MAX_CATEGORIES = 10_000
 
 
+def _checked_label(label: str):
+    """The label column; a null label is an error, not a class."""
+    c = col(label)
+    return F.when(c.isNull(), F.raise_error(F.lit(f"null value in label column {label!r}"))).otherwise(c)
+
+
 def long_from_vector(df: DataFrame, features: str, label: str) -> DataFrame:
     """``(feature_index, value, label)`` from a vector or array column."""
     return df.select(
-        F.posexplode(densify_column(df, features)).alias("feature_index", "value"), col(label).alias("label")
+        F.posexplode(densify_column(df, features)).alias("feature_index", "value"), _checked_label(label).alias("label")
     )
 
 
@@ -50,7 +56,7 @@ def long_from_columns(df: DataFrame, features: Sequence[str], label: str) -> Dat
     entries = [
         F.struct(F.lit(k).alias("feature_index"), col(n).cast(value_type).alias("value")) for k, n in enumerate(names)
     ]
-    return df.select(F.inline(F.array(*entries)), col(label).alias("label"))
+    return df.select(F.inline(F.array(*entries)), _checked_label(label).alias("label"))
 
 
 def contingency_counts(long: DataFrame) -> DataFrame:

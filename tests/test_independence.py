@@ -64,3 +64,9 @@ def test_brute_force_statistic(spark):
             e = sum(1 for r in rows if r[1] == v) * sum(1 for r in rows if r[0] == lab) / n
             expected += (o - e) ** 2 / e
     assert close(got, expected, rel=1e-10)
+
+
+def test_null_label_is_an_error(spark):
+    df = spark.createDataFrame([(0, 1), (None, 2), (1, 1)], "label int, f int")
+    with pytest.raises(PySparkException):
+        chi_square_test(df, ["f"], "label").collect()
