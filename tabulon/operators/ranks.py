@@ -80,7 +80,7 @@ def value_ranks(long: DataFrame, buckets: int | None = None, hot_fraction: float
     )
     bucketed = (
         counts.join(F.broadcast(cuts), "i")
-        .withColumn("b", count_before("bounds", "v", "<=", MAX_BUCKETS))
+        .withColumn("b", count_before("bounds", "v", "<=", MAX_BUCKETS) if sketches else F.lit(0))
         .withColumn("hot", F.col("c") >= F.col("n") * F.lit(hot_fraction))
         .drop("bounds", "n")
     )
