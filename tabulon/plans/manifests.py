@@ -112,6 +112,31 @@ def load_manifest_typed(spark: SparkSession, folder: str, output: str) -> tuple[
     return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")
 
 
+def quarantine_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined record lines per file and reason, with the first and last line numbers.
+
+    The delivery-quality view of the declared load: a file whose records
+    were cut short or carry text in number fields shows up with its count,
+    next to the number of records it holds.
+    """
+    classified = classified_lines(spark, folder)
+    records = (
+        classified.where(~F.col("kind").isin("header", "blank"))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    bad = (
+        quarantined(classified)
+        .groupBy("file_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+    )
+    return bad.join(records, "file_name")
+
+
 # ---------------------------------------------------------- line arrivals
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from tabulon.plans.manifests import classified_lines, load_manifest_typed
+from tabulon.plans.manifests import classified_lines, load_manifest_typed, quarantine_summary_by_file
 from tabulon.sources.csv import infer_csv_schema, read_csv
 from tabulon.sources.manifest import number_lines, read_lines
 
@@ -92,3 +92,6 @@ def test_declared_load_and_quarantine(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == first
     kinds = {r.line_no: r.kind for r in classified_lines(spark, folder).collect()}
     assert kinds[1] == "header" and kinds[4] == "blank"
+    summary = {r.reason: r for r in quarantine_summary_by_file(spark, folder).collect()}
+    assert summary["bad_number"].lines == 2 and summary["bad_number"].first_line_no == 3
+    assert summary["field_count"].last_line_no == 6 and summary["field_count"].records == 7
