@@ -49,7 +49,7 @@ def direct(xs, nulls):
     return out
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(xs=values, nulls=st.sampled_from(["zero", "skip"]))
 def test_summary_matches_direct_computation(spark, xs, nulls):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
