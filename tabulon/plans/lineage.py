@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's ``spark.checkpoint.dir``; fall back to a temp folder only in local mode."""
-    sc = spark.sparkContext
+    """Use the session's ``spark.checkpoint.dir``; fall back to a temp folder only in local mode.
+
+    Under Spark Connect there is no client-side context; the server applies
+    its own ``spark.checkpoint.dir``.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if sc.getCheckpointDir():
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
