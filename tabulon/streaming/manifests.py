@@ -109,18 +109,39 @@ def start_file_arrivals(lines: DataFrame, checkpoint: str, output: str) -> Strea
     """Per file: lines received and first and last arrival, updated as lines stream in.
 
     ``lines`` is a stream with ``file_name`` and ``received_at``.  Late lines
-    update their file's row; nothing is dropped.
+    update their file's row; nothing is dropped.  Each micro-batch appends
+    only the files it changed under ``batch_id=<n>`` (update mode), so the
+    output grows with the changes, not with batches times files;
+    :func:`read_file_arrivals` keeps the latest row of every file.
     """
-    packed = F.struct(
+    arrivals = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-    ).alias("_arrivals")
+    )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("file_name", "_arrivals.*")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
-    return start_running_aggregate(lines, packed, finish, checkpoint, output, by=["file_name"])
+    return (
+        arrivals.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def _latest_per_key(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """The row of each ``key`` from the latest batch that published it."""
+    updates = spark.read.parquet(output)
+    latest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    return updates.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
+
+
+def read_file_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """``file_name, line_count, first_received_at, last_received_at`` as last published."""
+    return _latest_per_key(spark, output, "file_name")
 
 
 def start_daily_records(lines: DataFrame, checkpoint: str, output: str, delay: str = "2 days") -> StreamingQuery:
@@ -163,10 +184,4 @@ def start_daily_records(lines: DataFrame, checkpoint: str, output: str, delay: s
 
 def read_daily_records(spark: SparkSession, output: str) -> DataFrame:
     """``sailing_date, records``: the last published count of every sailing day."""
-    updates = spark.read.parquet(output)
-    latest = Window.partitionBy("sailing_date").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select("sailing_date", "records")
-    )
+    return _latest_per_key(spark, output, "sailing_date")

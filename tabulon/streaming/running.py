@@ -24,11 +24,9 @@ def start_running_aggregate(
     checkpoint: str,
     output: str,
     available_now: bool = True,
-    by: list[str] | None = None,
 ) -> StreamingQuery:
-    """Aggregate ``stream`` with ``packed`` and publish ``finish(result)`` to ``output``."""
-    grouped = stream.groupBy(*by) if by else stream.groupBy()
-    aggregated = grouped.agg(packed)
+    """Aggregate all of ``stream`` with ``packed`` and publish ``finish(result)`` to ``output``."""
+    aggregated = stream.agg(packed)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("append").parquet(f"{output}/batch_id={batch_id}")

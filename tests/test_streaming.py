@@ -116,7 +116,7 @@ def test_file_arrivals_and_late_days(spark, tmp_path):
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(source)
     run(SM.start_file_arrivals(stream(), str(tmp_path / "ck1"), str(tmp_path / "arrivals")))
     run(SM.start_daily_records(stream(), str(tmp_path / "ck2"), str(tmp_path / "daily"), delay="2 days"))
-    arrivals = {r.file_name: r for r in read_published(spark, str(tmp_path / "arrivals")).collect()}
+    arrivals = {r.file_name: r for r in SM.read_file_arrivals(spark, str(tmp_path / "arrivals")).collect()}
     assert arrivals["manifest_20260110_0000001.csv"].line_count == 3
     assert len(arrivals) == 3
     daily = {r.sailing_date: r.records for r in SM.read_daily_records(spark, str(tmp_path / "daily")).collect()}
