@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over the ``manifest_lines`` table."""
+"""Expected-result SQL (DuckDB dialect) for the jobs over the ``manifest_lines`` table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the passenger jobs, over tables named as in the folder.
+"""Expected-result SQL (DuckDB dialect) for the passenger jobs, over tables named as in the folder.
 
 Each constant states, in plain SQL, what the matching job in
 :mod:`tabulon.plans.passengers` returns; the tests run both and compare.

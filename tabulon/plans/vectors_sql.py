@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vector jobs in :mod:`tabulon.plans.vectors`."""
+"""Expected-result SQL (DuckDB dialect) for the vector jobs in :mod:`tabulon.plans.vectors`."""
 
 from __future__ import annotations
 

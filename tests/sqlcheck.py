@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare results."""
+"""Run expected-result SQL in DuckDB over the same Parquet tables and compare results."""
 
 from __future__ import annotations
 

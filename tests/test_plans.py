@@ -1,4 +1,4 @@
-"""Every table job against its reference SQL, on the smallest sample and on dirty data."""
+"""Every table job against its expected-result SQL, on the smallest sample and on dirty data."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def sample(request, data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, sample, job, sql):
+def test_job_matches_expected_sql(spark, sample, job, sql):
     folder, con = sample
     assert_matches(job(spark, folder), con, sql)
 
