@@ -13,7 +13,8 @@ continuity correction is applied.  The p-value is the chi-square upper tail,
 evaluated JVM-side.  A feature with one category (or a single class) has 0
 degrees of freedom, statistic 0 and p-value 1.  More than ``max_categories``
 categories or classes is an error, which catches continuous inputs.  The
-observed cells are read once; every total is a window over them.
+observed cells are computed once; category totals are a window over them and
+the other totals are aggregations joined back.
 """
 
 from __future__ import annotations
@@ -67,30 +68,32 @@ def contingency_counts(long: DataFrame) -> DataFrame:
 def chi_square_from_long(long: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """``feature_index, statistic, degrees_of_freedom, p_value`` for each feature.
 
-    The observed cells are aggregated once; category totals, class totals,
-    the grand total and the numbers of categories and classes are windows
-    over those cells (a null category is a group like any other), so the
-    input is read once.
+    The observed cells are aggregated once.  Category totals come from a
+    window over ``(feature, value)``, which holds one row per class; class
+    totals, feature totals and the numbers of categories and classes come
+    from partial aggregations and joins, so no task ever holds all of a
+    feature's cells (a continuous feature fails the category limit without
+    gathering its values in one place).
     """
     by_value = Window.partitionBy("feature_index", "value")
-    by_label = Window.partitionBy("feature_index", "label")
-    by_feature = Window.partitionBy("feature_index")
     cells = (
         contingency_counts(long)
         .withColumnRenamed("count", "o")
         .withColumn("r", F.sum("o").over(by_value))
         .withColumn("new_value", (F.row_number().over(by_value.orderBy("label")) == 1).cast("long"))
-        .withColumn("k", F.sum("o").over(by_label))
-        .withColumn("new_label", (F.row_number().over(by_label.orderBy("value")) == 1).cast("long"))
-        .withColumn("rows", F.sum("o").over(by_feature))
     )
+    class_totals = cells.groupBy("feature_index", "label").agg(F.sum("o").alias("k"))
+    feature_totals = class_totals.groupBy("feature_index").agg(
+        F.sum("k").alias("rows"), F.count(F.lit(1)).alias("classes")
+    )
+    full = cells.join(class_totals, ["feature_index", "label"]).join(feature_totals, "feature_index")
     expected = F.col("r").cast("double") * F.col("k").cast("double") / F.col("rows").cast("double")
     observed = F.col("o").cast("double")
-    sums = cells.groupBy("feature_index").agg(
+    sums = full.groupBy("feature_index").agg(
         F.sum((observed - expected) * (observed - expected) / expected).alias("s"),
         F.sum(expected).alias("e"),
         F.sum("new_value").alias("categories"),
-        F.sum("new_label").alias("classes"),
+        F.first("classes").alias("classes"),
         F.first("rows").alias("rows"),
     )
     dof = (F.col("categories") - 1) * (F.col("classes") - 1)

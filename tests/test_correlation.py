@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -62,14 +63,14 @@ def test_nan_in_pearson_and_spearman(spark):
 
 def test_fewer_than_two_rows_is_an_error(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         pearson_matrix(df, ["a", "b"]).collect()
 
 
 def test_vectors_of_unequal_length_are_an_error(spark):
     rows = [(0, (1, None, None, [1.0, 2.0])), (1, (1, None, None, [1.0, 2.0, 3.0])), (2, (1, None, None, [0.0, 1.0]))]
     df = spark.createDataFrame(rows, f"id int, {VECTOR}")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         pearson_matrix(df, "features", 2).collect()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tabulon.operators.independence import chi_square_test, contingency_counts, long_from_columns
@@ -32,7 +33,7 @@ def test_constant_feature_has_no_degrees_of_freedom(spark):
 
 def test_too_many_categories_is_an_error(spark):
     df = spark.range(0, 10_500).selectExpr("cast(id % 2 as int) as label", "cast(id as double) as f")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         chi_square_test(df, ["f"], "label").collect()
 
 
@@ -68,5 +69,6 @@ def test_brute_force_statistic(spark):
 
 def test_null_label_is_an_error(spark):
     df = spark.createDataFrame([(0, 1), (None, 2), (1, 1)], "label int, f int")
-    with pytest.raises(PySparkException):
+    # Raised inside a join stage the error can reach Python unconverted.
+    with pytest.raises((PySparkException, Py4JJavaError)):
         chi_square_test(df, ["f"], "label").collect()
