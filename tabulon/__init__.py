@@ -7,6 +7,7 @@ chi-square independence tests.  Every operator returns a lazy DataFrame, so
 results compose with the rest of a Spark job.
 """
 
+from tabulon.operators.approx_ranks import approx_spearman_matrix
 from tabulon.operators.correlation import correlation_matrices, pearson_matrix, spearman_matrix
 from tabulon.operators.features import (
     assemble_features,
@@ -19,10 +20,14 @@ from tabulon.operators.features import (
 from tabulon.operators.independence import chi_square_test, contingency_counts
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
-from tabulon.operators.summary import numeric_summary, row_count
+from tabulon.operators.sketches import approx_distinct, approx_quantiles
+from tabulon.operators.summary import numeric_summary, row_count, vector_summary
 from tabulon.sources.csv import infer_csv_schema, read_csv
 
 __all__ = [
+    "approx_distinct",
+    "approx_quantiles",
+    "approx_spearman_matrix",
     "assemble_features",
     "chi_square_test",
     "contingency_counts",
@@ -40,4 +45,5 @@ __all__ = [
     "row_count",
     "select_numeric",
     "spearman_matrix",
+    "vector_summary",
 ]
