@@ -95,3 +95,17 @@ def test_declared_load_and_quarantine(spark, tmp_path):
     summary = {r.reason: r for r in quarantine_summary_by_file(spark, folder).collect()}
     assert summary["bad_number"].lines == 2 and summary["bad_number"].first_line_no == 3
     assert summary["field_count"].last_line_no == 6 and summary["field_count"].records == 7
+
+
+def test_per_file_profiles(spark, tmp_path):
+    from tabulon.plans.manifests import null_profile_by_file, numeric_summary_by_file
+
+    folder = str(tmp_path / "m")
+    # Made-up deliveries: one clean file, one with missing ages and a missing fare.
+    write(folder, "clean.csv", [HEADER, '1,3,"A, B",male,20,0,0,T,7.0,C1,S', '2,1,"C, D",female,30,1,0,T,9.0,C2,C'])
+    write(folder, "gaps.csv", [HEADER, '3,2,"E, F",male,,0,0,T,,C3,S', '4,2,"G, H",female,,0,1,T,5.0,C4,Q'])
+    nulls = {(r.file_name, r.column_name): (r.null_count, r.total_count) for r in null_profile_by_file(spark, folder).collect()}
+    assert nulls == {("gaps.csv", "Age"): (2, 2), ("gaps.csv", "Fare"): (1, 2)}
+    summary = {(r.file_name, r.column_name): r for r in numeric_summary_by_file(spark, folder).collect()}
+    assert summary[("clean.csv", "Age")].mean == 25.0 and summary[("gaps.csv", "Age")].mean == 0.0
+    assert summary[("gaps.csv", "Fare")].n == 2 and summary[("gaps.csv", "Fare")].max == 5.0
