@@ -15,29 +15,19 @@ in the exact version.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tabulon.functions.literals import double_array
 from tabulon.operators.correlation import _feature_frame, _label, _pearson_cells
 
 GRID = 1000
 ACCURACY = 10_000
 
 
-def _double_literal(v: float) -> str:
-    return f"{v!r}D" if math.isfinite(v) else f"CAST('{v!r}' AS DOUBLE)"
-
-
-def _double_array(values: list[float]) -> Column:
-    """One array literal built in a single expression (not one Column per element)."""
-    return F.expr("array(" + ", ".join(_double_literal(float(v)) for v in values) + ")")
-
-
 def _grid_ranks(grids: list, finite: list[int], nans: list[int]):
     """Arrow-batched ranks read off each feature's sorted grid with ``numpy.searchsorted``.
 
@@ -75,7 +65,7 @@ def approx_spearman_matrix(
     """Approximate Spearman matrix: ``i, j[, feature_i, feature_j], spearman``."""
     wide, xs, names = _feature_frame(df, features, size)
     d = len(xs)
-    probs = _double_array([(k + 0.5) / grid for k in range(grid)])
+    probs = double_array([(k + 0.5) / grid for k in range(grid)])
     aggs = []
     for k in range(d):
         x = F.col(f"x{k}")

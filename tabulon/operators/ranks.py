@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from tabulon.functions.literals import double_array
 from tabulon.functions.search import count_before
 from tabulon.plans.lineage import materialize
 
@@ -61,8 +62,8 @@ def value_ranks(long: DataFrame, buckets: int | None = None, hot_fraction: float
     sketches = [
         F.percentile_approx(
             F.when((F.col("i") == k) & ~F.isnan("v"), F.col("v")),
-            [q / p for q in range(1, p)],
-            max(10_000, 10 * p),
+            double_array([q / p for q in range(1, p)]),
+            F.lit(max(10_000, 10 * p)),
         ).alias(f"q{k}")
         for k, (p, _) in plan.items()
         if p > 1
