@@ -20,6 +20,7 @@ from tabulon.operators import summary
 from tabulon.operators.correlation import _pearson_cells, correlation_matrices, pearson_matrix, spearman_matrix
 from tabulon.operators.features import assemble_features, null_rows, numeric_to_double, select_numeric
 from tabulon.operators.independence import chi_square_test
+from tabulon.operators.joins import lookup_join
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
 from tabulon.operators.sketches import approx_distinct, approx_quantiles
@@ -209,10 +210,11 @@ def clear_outcomes(outcome_rows: DataFrame) -> DataFrame:
 def labeled_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """Passenger rows (repeats included) whose id has a clear outcome, plus ``Survived``.
 
-    A shuffle join on the id: both sides grow with the data, so neither is
-    broadcast; adaptive execution splits a skewed id if one appears.
+    Both sides grow with the data, so the join is a shuffle join on the id;
+    ids holding a large share of the passenger rows are split off and joined
+    through a broadcast of their (at most one per id) outcome rows.
     """
-    return passengers(spark, folder).join(clear_outcomes(outcomes(spark, folder)), "PassengerId")
+    return lookup_join(passengers(spark, folder), clear_outcomes(outcomes(spark, folder)), "PassengerId")
 
 
 def labeled_passenger_features(spark: SparkSession, folder: str) -> DataFrame:
