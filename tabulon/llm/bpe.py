@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding with every distinct word encoded once.
 
-Texts fall into pre-tokens by the vocabulary's split pattern.  The distinct
-pre-tokens of the whole corpus are shuffled together and encoded once each.
-The frequent ones, whose number is bounded, go to every task; of the others
-each occurrence is exploded with its document and position and joined to its
-ids.  Documents are then put together by position.  Decoding looks ids up in
-the table of token bytes.
+Texts fall into pre-tokens by the vocabulary's split pattern.  The ids of the
+most frequent ones, whose number is bounded, go to every task.  Every
+occurrence of the others is exploded with its document and position and
+shuffled by word, so each distinct word is encoded in one place, once; the ids
+go back to their documents, which are put together by position.  Decoding
+looks ids up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -16,22 +16,18 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.store import stored
-
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: At most so many frequent pre-tokens are held by every task.
 FREQUENT = 300_000
-#: Stands for an id that is still to be joined.
-OPEN = 0xFFFFFFFF
-#: Chunks of text whose pre-tokens a task remembers.
+#: Words and chunks of text that a task remembers at a time.
 REMEMBERED = 500_000
 
 _DOUBLE_SPACE = regex.compile(r" \s")
@@ -39,7 +35,7 @@ _DOUBLE_SPACE = regex.compile(r" \s")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token bytes by id, and the pattern that splits texts."""
+    """Token bytes and their ids, and the pattern that splits texts."""
 
     ranks: dict[bytes, int]
     pattern: str = PATTERN
@@ -50,40 +46,14 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """Ids of one pre-token: merge the neighbours of least rank until none is in the vocabulary."""
-        if (rank := self.ranks.get(word)) is not None:
-            return [rank]
-        parts = [word[i : i + 1] for i in range(len(word))]
-        if len(parts) > 64:
-            return self._encode_long(parts)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, OPEN), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == OPEN:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def _encode_long(self, parts: list[bytes]) -> list[int]:
-        """The same merges with a heap over linked parts, for words of any length."""
-        after = [*range(1, len(parts)), -1]
-        before = [-1, *range(len(parts) - 1)]
-        pair = lambda i: (self.ranks.get(parts[i] + parts[after[i]], OPEN), i, parts[i], parts[after[i]])
-        heap = [p for i in range(len(parts) - 1) if (p := pair(i))[0] != OPEN]
-        heapify(heap)
-        while heap:
-            _, i, left, right = heappop(heap)
-            j = after[i]
-            if parts[i] != left or j < 0 or parts[j] != right:
-                continue
-            parts[i], parts[j] = left + right, b""
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for k in (before[i], i):
-                if k >= 0 and after[k] >= 0 and (p := pair(k))[0] != OPEN:
-                    heappush(heap, p)
-        return [self.ranks[p] for p in parts if p]
+    def word_encoder(self):
+        """A function from a pre-token to the list of its ids."""
+        return tiktoken.Encoding("words", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type for ids that leaves its greatest value free."""
+        return np.dtype("<u2" if max(self.ranks.values(), default=0) < 0xFF00 else "<u4")
 
 
 def split_chunks(text: str) -> list[str]:
@@ -91,73 +61,88 @@ def split_chunks(text: str) -> list[str]:
     if _DOUBLE_SPACE.search(text):
         return [text]
     first, *rest = text.split(" ")
-    return [first, *(" " + chunk for chunk in rest)]
+    return [first, *[" " + chunk for chunk in rest]]
 
 
-def _distinct_words(pattern: str):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        split = regex.compile(pattern).findall
-        for batch in batches:
-            chunks: Counter[str] = Counter()
-            for text in batch.column(0).to_pylist():
-                if text:
-                    chunks.update(split_chunks(text))
-            for chunk, n in chunks.items():
-                for word in split(chunk):
-                    counts[word] += n
-            if len(counts) > REMEMBERED:
-                yield _word_counts(counts)
-                counts.clear()
-        yield _word_counts(counts)
+class Splitter:
+    """Pre-tokens of chunks; a plain word, with or without a stop after it, needs no pattern."""
 
-    return find
+    def __init__(self, pattern: str):
+        self.find = regex.compile(pattern).findall
+        self.plain = pattern == PATTERN
 
+    def __call__(self, chunk: str) -> tuple[str, ...]:
+        if self.plain and chunk[:1] == " ":
+            if chunk[1:].isalpha():
+                return (chunk,)
+            if chunk[-1] in ".,!" and chunk[1:-1].isalpha():
+                return (chunk[:-1], chunk[-1])
+        return tuple(self.find(chunk))
 
-def _word_counts(counts: Counter[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
+def _repeated_words(pattern: str):
+    """Task function: words that occur more than once in the task, with their counts."""
 
-def word_ids(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every distinct pre-token of the column ``text``: ``word``, its count ``n`` and its ``ids`` (4 bytes each, low byte first)."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = Splitter(pattern)
+        chunks: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            counts: dict[str, int] = {}
+            for chunk, n in chunks.items():
+                for word in split(chunk):
+                    counts[word] = counts.get(word, 0) + n
+            chunks.clear()
+            counts = {word: n for word, n in counts.items() if n > 1}
+            return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-    def encode(batches):
         for batch in batches:
-            ids = [np.array(vocabulary.encode_word(w.encode()), dtype="<u4").tobytes() for w in batch.column(0).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
+            for text in batch.column(0).to_pylist():
+                chunks.update(split_chunks(text))
+            if len(chunks) > REMEMBERED:
+                yield counted()
+        yield counted()
+
+    return find
+
 
-    words = texts.select("text").mapInArrow(_distinct_words(vocabulary.pattern), "word string, n bigint")
-    return words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(encode, "word string, n bigint, ids binary")
+def frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
+    """Ids of the ``FREQUENT`` most frequent words of the column ``text``."""
+    counts = texts.select("text").mapInArrow(_repeated_words(vocabulary.pattern), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    encode, kind = vocabulary.word_encoder(), vocabulary.id_type
+    words = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toArrow()["word"].to_pylist()
+    return {word: np.array(encode(word), kind).tobytes() for word in words}
 
 
-class _Frequent:
-    """Ids of a text from the frequent words; rare words leave an open place each."""
+class Reader:
+    """Ids of a text's frequent words; every other word leaves the greatest id as an open place."""
 
-    def __init__(self, table: dict[str, bytes], pattern: str):
+    def __init__(self, table: dict[str, bytes], vocabulary: Vocabulary):
         self.table = table
-        self.split = regex.compile(pattern).findall
+        self.split = Splitter(vocabulary.pattern)
+        self.open = b"\xff" * vocabulary.id_type.itemsize
         self.chunks: dict[str, tuple[bytes, tuple[str, ...]]] = {}
 
     def _chunk(self, chunk: str) -> tuple[bytes, tuple[str, ...]]:
         words = self.split(chunk)
-        found = (
-            b"".join(self.table.get(w, b"\xff\xff\xff\xff") for w in words),
-            tuple(w for w in words if w not in self.table),
-        )
+        found = (b"".join([self.table.get(w, self.open) for w in words]), tuple([w for w in words if w not in self.table]))
         if len(self.chunks) >= REMEMBERED:
             self.chunks.clear()
         self.chunks[chunk] = found
         return found
 
-    def read(self, text: str) -> tuple[bytes, list[str]]:
-        known = self.chunks
-        found = [known.get(chunk) or self._chunk(chunk) for chunk in split_chunks(text)]
-        return b"".join([f[0] for f in found]), [w for f in found if f[1] for w in f[1]]
+    def ids(self, text: str) -> bytes:
+        known = self.chunks.get
+        return b"".join([(known(chunk) or self._chunk(chunk))[0] for chunk in split_chunks(text)])
 
+    def others(self, text: str) -> list[str]:
+        known = self.chunks.get
+        return [word for chunk in split_chunks(text) for word in (known(chunk) or self._chunk(chunk))[1]]
 
-def decode_ids(ids: bytes, token_bytes: list[bytes]) -> bytes:
+
+def decode_ids(ids: np.ndarray, token_bytes: list[bytes]) -> bytes:
     """The bytes that a document's ids stand for."""
-    return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+    return b"".join([token_bytes[i] for i in ids.tolist()])
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,50 +153,57 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     No part of a text is read as a special token.  Repeated rows each keep
     their row.
     """
-    key = F.xxhash64(F.col(text_col).cast("string"))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), key.alias("print"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    words = stored(word_ids(rows, vocabulary))
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).where("n > 1")
-    table = frequent.select("word", "ids").toArrow()
-    held = rows.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)))
-
-    def rare(batches):
-        frequent_words = _Frequent(held.value, vocabulary.pattern)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("key"), F.hash(text, F.col(id_col)).alias("print"), text.alias("text"), F.col(id_col).cast("bigint").alias("doc_id"))
+    held = rows.sparkSession.sparkContext.broadcast(frequent_words(rows, vocabulary))
+    kind = vocabulary.id_type
+
+    def explode(batches):
+        reader = Reader(held.value, vocabulary)
+        for batch in batches:
+            others = [reader.others(text) for text in batch.column(2).to_pylist()]
+            counts = [len(words) for words in others]
+            of = pa.array(np.repeat(np.arange(len(others)), counts))
+            places = np.concatenate([np.zeros(0, np.int64), *map(np.arange, counts)]).astype(np.int32)
+            words = pa.array([word for words in others for word in words], pa.string())
+            yield pa.record_batch([batch.column(0).take(of), batch.column(1).take(of), pa.array(places), words], names=["key", "print", "place", "word"])
+
+    def encode(batches):
+        encoder, known = vocabulary.word_encoder(), {}
         for batch in batches:
-            found = [(i, place, word) for i, text in enumerate(batch.column(2).to_pylist()) for place, word in enumerate(frequent_words.read(text)[1])]
-            at, places, texts = zip(*found, strict=True) if found else ([], [], [])
-            of = pa.array(at, pa.int64())
-            yield pa.record_batch([batch.column(0).take(of), batch.column(1).take(of), pa.array(places, pa.int32()), pa.array(texts, pa.string())], names=["doc_id", "print", "place", "word"])
+            words = batch.column(3).to_pylist()
+            for word in set(words) - known.keys():
+                known[word] = np.array(encoder(word), kind).tobytes()
+            yield pa.record_batch([*batch.columns[:3], pa.array([known[word] for word in words], pa.binary())], names=["key", "print", "place", "ids"])
 
-    def partial(batches):
-        frequent_words = _Frequent(held.value, vocabulary.pattern)
+    def start(batches):
+        reader = Reader(held.value, vocabulary)
         for batch in batches:
-            ids = pa.array([frequent_words.read(text)[0] for text in batch.column(2).to_pylist()], pa.binary())
-            yield pa.record_batch([batch.column(0), batch.column(1), ids], names=["doc_id", "print", "ids"])
+            ids = pa.array([reader.ids(text) for text in batch.column(2).to_pylist()], pa.binary())
+            yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), ids], names=["key", "print", "doc_id", "ids"])
 
-    token_bytes = [b""] * (max(vocabulary.ranks.values()) + 1)
+    token_bytes = [b""] * (max(vocabulary.ranks.values(), default=0) + 1)
     for token, rank in vocabulary.ranks.items():
         token_bytes[rank] = token
 
     def assemble(batches):
-        gap = re.compile(b"\xff\xff\xff\xff")
+        gap = re.compile(b"\xff" * kind.itemsize)
         for batch in batches:
             out = []
             for ids, fill in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 if fill:
                     rest = iter([f["ids"] for f in sorted(fill, key=lambda f: f["place"])])
                     ids = gap.sub(lambda _: next(rest), ids)
-                out.append((len(ids) // 4, ids, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decode_ids(ids, token_bytes)).hexdigest()))
+                numbers = np.frombuffer(ids, kind)
+                whole = numbers.astype("<u4").tobytes()
+                out.append((len(numbers), whole, hashlib.sha256(whole).hexdigest(), hashlib.sha256(decode_ids(numbers, token_bytes)).hexdigest()))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             types = (pa.int64(), pa.binary(), pa.string(), pa.string())
             yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
 
-    open_places = rows.mapInArrow(rare, "doc_id bigint, print bigint, place int, word string")
-    filled = (
-        open_places.join(words.select("word", "ids"), "word")
-        .groupBy("doc_id", "print")
-        .agg(F.collect_set(F.struct("place", "ids")).alias("fill"))
-    )
-    started = rows.mapInArrow(partial, "doc_id bigint, print bigint, ids binary")
-    same = started["doc_id"].eqNullSafe(filled["doc_id"]) & (started["print"] == filled["print"])
-    return started.join(filled, same, "left").select(started["doc_id"], "ids", "fill").mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary, ids_sha256 string, decoded_sha256 string")
+    places = rows.mapInArrow(explode, "key bigint, print int, place int, word string").repartition("word")
+    encoded = places.mapInArrow(encode, "key bigint, print int, place int, ids binary")
+    filled = encoded.groupBy("key", "print").agg(F.collect_set(F.struct("place", "ids")).alias("fill"))
+    started = rows.mapInArrow(start, "key bigint, print int, doc_id bigint, ids binary")
+    whole = started.join(filled, ["key", "print"], "left").select("doc_id", "ids", "fill")
+    return whole.mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary, ids_sha256 string, decoded_sha256 string")

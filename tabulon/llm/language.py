@@ -117,7 +117,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, id_col: s
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(per_language / n)) for lang, n in sizes.items())) if sizes else F.lit(0.0)
     sample = rows.where((F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)) & F.col("text").rlike(r"\p{L}"))
-    data = _rates(sample).select("lang", array_to_vector("rates").alias("features")).persist()
+    data = _rates(sample).select("lang", array_to_vector("rates").alias("features")).coalesce(4).persist()
     try:
         langs = sorted(r["lang"] for r in data.select("lang").distinct().collect())
         members: dict[str, list[str]] = {}
@@ -126,14 +126,14 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, id_col: s
         families = sorted(members)
         label = F.coalesce(*(F.when(F.col("lang").isin(members[f]), F.lit(float(i))) for i, f in enumerate(families)), F.lit(0.0))
         if len(families) > 1:
-            kin = LogisticRegression(family="multinomial", maxIter=30, regParam=1e-4).fit(data.withColumn("label", label))
+            kin = LogisticRegression(family="multinomial", maxIter=15, regParam=1e-4).fit(data.withColumn("label", label))
             weights, intercepts = [kin.coefficientMatrix.toArray()], [kin.interceptVector.toArray()]
         else:
             weights, intercepts = [np.zeros((len(families), BUCKETS))], [np.zeros(len(families))]
         pairs = [pair for f in families for pair in itertools.combinations(members[f], 2)]
         for a, b in pairs:
             two = data.where(F.col("lang").isin(a, b)).withColumn("label", (F.col("lang") == a).cast("double"))
-            machine = LinearSVC(maxIter=30, regParam=1e-3).fit(two)
+            machine = LinearSVC(maxIter=15, regParam=1e-3).fit(two)
             weights.append(machine.coefficients.toArray()[None])
             intercepts.append(np.array([machine.intercept]))
     finally:
