@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: At most so many frequent pre-tokens are held by every task.
-FREQUENT = 300_000
+FREQUENT = 500_000
+#: A word can be frequent if some task reads it so many times; others occur less often than that in every task.
+REPEATED = 4
 #: Words and chunks of text that a task remembers at a time.
 REMEMBERED = 500_000
 
@@ -81,7 +83,7 @@ class Splitter:
 
 
 def _repeated_words(pattern: str):
-    """Task function: words that occur more than once in the task, with their counts."""
+    """Task function: words that the task reads ``REPEATED`` times or more, with their counts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(pattern)
@@ -93,7 +95,7 @@ def _repeated_words(pattern: str):
                 for word in split(chunk):
                     counts[word] = counts.get(word, 0) + n
             chunks.clear()
-            counts = {word: n for word, n in counts.items() if n > 1}
+            counts = {word: n for word, n in counts.items() if n >= REPEATED}
             return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
@@ -140,6 +142,15 @@ class Reader:
         return [word for chunk in split_chunks(text) for word in (known(chunk) or self._chunk(chunk))[1]]
 
 
+def _pack(ids: bytes) -> bytes:
+    """Compressed for the shuffle, after the length."""
+    return len(ids).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(ids, asbytes=True)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+
+
 def decode_ids(ids: np.ndarray, token_bytes: list[bytes]) -> bytes:
     """The bytes that a document's ids stand for."""
     return b"".join([token_bytes[i] for i in ids.tolist()])
@@ -174,12 +185,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
             words = batch.column(3).to_pylist()
             for word in set(words) - known.keys():
                 known[word] = np.array(encoder(word), kind).tobytes()
-            yield pa.record_batch([*batch.columns[:3], pa.array([known[word] for word in words], pa.binary())], names=["key", "print", "place", "ids"])
+            pieces = [place.to_bytes(4, "big") + known[word] for place, word in zip(batch.column(2).to_pylist(), words, strict=True)]
+            yield pa.record_batch([*batch.columns[:2], pa.array(pieces, pa.binary())], names=["key", "print", "piece"])
 
     def start(batches):
         reader = Reader(held.value, vocabulary)
         for batch in batches:
-            ids = pa.array([reader.ids(text) for text in batch.column(2).to_pylist()], pa.binary())
+            ids = pa.array([_pack(reader.ids(text)) for text in batch.column(2).to_pylist()], pa.binary())
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), ids], names=["key", "print", "doc_id", "ids"])
 
     token_bytes = [b""] * (max(vocabulary.ranks.values(), default=0) + 1)
@@ -190,9 +202,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
         gap = re.compile(b"\xff" * kind.itemsize)
         for batch in batches:
             out = []
-            for ids, fill in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for packed, fill in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                ids = _unpack(packed)
                 if fill:
-                    rest = iter([f["ids"] for f in sorted(fill, key=lambda f: f["place"])])
+                    rest = iter([piece[4:] for piece in sorted(fill)])
                     ids = gap.sub(lambda _: next(rest), ids)
                 numbers = np.frombuffer(ids, kind)
                 whole = numbers.astype("<u4").tobytes()
@@ -202,8 +215,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
             yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
 
     places = rows.mapInArrow(explode, "key bigint, print int, place int, word string").repartition("word")
-    encoded = places.mapInArrow(encode, "key bigint, print int, place int, ids binary")
-    filled = encoded.groupBy("key", "print").agg(F.collect_set(F.struct("place", "ids")).alias("fill"))
+    encoded = places.mapInArrow(encode, "key bigint, print int, piece binary")
+    filled = encoded.groupBy("key", "print").agg(F.collect_set("piece").alias("fill"))
     started = rows.mapInArrow(start, "key bigint, print int, doc_id bigint, ids binary")
     whole = started.join(filled, ["key", "print"], "left").select("doc_id", "ids", "fill")
     return whole.mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary, ids_sha256 string, decoded_sha256 string")
