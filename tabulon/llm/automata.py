@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 #: A sequence ends with this symbol.
 END = ""
 #: Probability of a symbol that a state has never seen.
-UNSEEN = 1e-4
+UNSEEN = 1e-8
 
 
 class Automaton:

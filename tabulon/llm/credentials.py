@@ -29,6 +29,8 @@ ASSIGN_CHARS = 6
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{20,}")
 #: Formats are told apart by so many first characters; after these only the kinds of characters count.
 PREFIX_CHARS = 4
+#: Least mean log probability per character under a secret's own format; a foreign prefix falls below it.
+LEAST_LIKELIHOOD = -2.5
 
 _ALNUM = string.ascii_letters + string.digits
 _UPPER = string.ascii_uppercase + string.digits
@@ -86,7 +88,7 @@ def _classify(token: str, formats: dict[str, Automaton], margin: float) -> tuple
     ordinary = scores.pop("ordinary", float("-inf"))
     kind = max(sorted(scores), key=scores.get)
     gain = scores[kind] - ordinary
-    return (kind, gain) if gain >= margin else None
+    return (kind, gain) if gain >= margin and scores[kind] >= LEAST_LIKELIHOOD else None
 
 
 def find_spans(text: str, formats: dict[str, Automaton], margin: float) -> list[tuple[str, int, int, float | None]]:

@@ -117,7 +117,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, id_col: s
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(per_language / n)) for lang, n in sizes.items())) if sizes else F.lit(0.0)
     sample = rows.where((F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)) & F.col("text").rlike(r"\p{L}"))
-    data = _rates(sample).select("lang", array_to_vector("rates").alias("features")).coalesce(4).persist()
+    data = _rates(sample).select("lang", array_to_vector("rates").alias("features")).repartition(4).persist()
     try:
         langs = sorted(r["lang"] for r in data.select("lang").distinct().collect())
         members: dict[str, list[str]] = {}
