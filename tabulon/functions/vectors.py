@@ -54,6 +54,13 @@ def densify_column(df: DataFrame, name: str) -> Column:
     raise TypeError(f"column {name!r} of type {data_type.simpleString()} is not a vector")
 
 
+def checked_vectors(df: DataFrame, name: str, size: int) -> Column:
+    """:func:`densify_column` that fails the job on a null vector, a null element or another length than ``size``."""
+    dense = densify_column(df, name)
+    whole = (F.size(dense) == size) & F.forall(dense, lambda x: x.isNotNull())
+    return F.when(whole, dense).otherwise(F.raise_error(F.lit(f"every vector must have {size} slots and no null")))
+
+
 def slots(features: Column, size: int) -> list[Column]:
     """The first ``size`` slots of an array column as separate columns.
 

@@ -23,11 +23,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, LongType, NumericType
 
 from tabulon.functions.columns import col
 from tabulon.functions.distributions import chi_square_upper_tail
-from tabulon.functions.vectors import densify_column
+from tabulon.functions.vectors import checked_vectors, densify_column
 
 MAX_CATEGORIES = 10_000
 
@@ -39,24 +39,29 @@ def _checked_label(label: str):
 
 
 def long_from_vector(df: DataFrame, features: str, label: str) -> DataFrame:
-    """``(feature_index, value, label)`` from a vector or array column."""
-    return df.select(
-        F.posexplode(densify_column(df, features)).alias("feature_index", "value"), _checked_label(label).alias("label")
-    )
+    """``(feature_index, value, label)`` from a vector or array column.
+
+    Vectors must be as long as the first one and hold no null; -0.0 is 0.0.
+    """
+    first = df.select(F.size(densify_column(df, features)).alias("size")).first()
+    values = F.transform(checked_vectors(df, features, (first and first["size"]) or 0), lambda x: x + F.lit(0.0))
+    return df.select(F.posexplode(values).alias("feature_index", "value"), _checked_label(label).alias("label"))
 
 
 def long_from_columns(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """``(feature_index, value, label)`` from named columns.
 
-    All-numeric features keep their values as doubles; otherwise values are
-    compared as exact strings.  A null is a category of its own.
+    Values that all fit a double are compared as doubles, others as exact
+    strings; -0.0 is 0.0 either way.  A null is a category of its own.
     """
     names = list(features)
-    numeric = all(isinstance(df.schema[n].dataType, NumericType) for n in names)
-    value_type = "double" if numeric else "string"
-    entries = [
-        F.struct(F.lit(k).alias("feature_index"), col(n).cast(value_type).alias("value")) for k, n in enumerate(names)
-    ]
+    types = [df.schema[n].dataType for n in names]
+    value_type = "double" if all(isinstance(t, NumericType) and not isinstance(t, (LongType, DecimalType)) for t in types) else "string"
+
+    def value(name, data_type):
+        return (col(name) + F.lit(0.0) if isinstance(data_type, (FloatType, DoubleType)) else col(name)).cast(value_type)
+
+    entries = [F.struct(F.lit(k).alias("feature_index"), value(n, t).alias("value")) for k, (n, t) in enumerate(zip(names, types, strict=True))]
     return df.select(F.inline(F.array(*entries)), _checked_label(label).alias("label"))
 
 

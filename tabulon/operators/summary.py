@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import as_double, check_nulls_mode, col
 from tabulon.functions.metrics import METRIC_NAMES, metric_fields
-from tabulon.functions.vectors import densify_column, slots
+from tabulon.functions.vectors import checked_vectors, densify_column, slots
 from tabulon.operators.features import numeric_names
 
 PACKED = "_summary"
@@ -101,13 +101,14 @@ def vector_summary(
 
     Dense and sparse vectors are densified first, so an unlisted sparse slot
     is a 0.0 observation like any other.  ``size`` defaults to the largest
-    vector length, found with one extra aggregate.
+    vector length, found with one extra aggregate; a null vector, a null
+    element or another length is an error.
     """
     dense = densify_column(df, features)
     if size is None:
         size = df.agg(F.max(F.size(dense))).first()[0] or 0
     # Densify once per row, then read plain slot columns in every aggregate.
-    staged = df.select(dense.alias("_features")).select(*[x.alias(f"_s{i}") for i, x in enumerate(slots(F.col("_features"), size))])
+    staged = df.select(checked_vectors(df, features, size).alias("_features")).select(*[x.alias(f"_s{i}") for i, x in enumerate(slots(F.col("_features"), size))])
     columns = [(F.lit(i), F.col(f"_s{i}")) for i in range(size)]
     out = _summarize(staged, columns, "slot", metrics)
     return out.withColumn("slot", F.col("slot").cast("int"))

@@ -11,7 +11,16 @@ their missing trailing fields and extra fields are dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tabulon.functions.columns import type_name
 
@@ -29,10 +38,18 @@ def read_csv(
     """
     settings = {**CSV_DEFAULTS, "inferSchema": "true" if schema is None else "false"}
     settings.update({k: str(v) for k, v in options.items()})
-    reader = spark.read.options(**settings)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    if schema is None:
+        inferred = spark.read.options(**settings).csv(path).schema
+        schema = StructType([StructField(f.name, _allowed(f.dataType)) for f in inferred])
+        settings["inferSchema"] = "false"
+    return spark.read.options(**settings).schema(schema).csv(path)
+
+
+def _allowed(data_type: DataType) -> DataType:
+    """Numbers too long for bigint are doubles; dates, times and truth values stay text."""
+    if isinstance(data_type, (IntegerType, LongType, DoubleType)):
+        return data_type
+    return DoubleType() if isinstance(data_type, DecimalType) else StringType()
 
 
 SCHEMA_TABLE = StructType(

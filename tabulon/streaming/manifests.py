@@ -20,6 +20,7 @@ from tabulon.sources.manifest import (
     quarantined,
     valid_records,
 )
+from tabulon.sources.streams import file_stream
 from tabulon.streaming.running import start_running_aggregate
 
 TEXT_SCHEMA = StructType([StructField("value", StringType())])
@@ -31,10 +32,7 @@ def manifest_line_stream(spark: SparkSession, folder: str, max_files_per_trigger
     Each file is read whole within one micro-batch, so its lines can be
     numbered inside the batch.
     """
-    reader = spark.readStream.format("text").schema(TEXT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(*line_columns())
+    return file_stream(spark, TEXT_SCHEMA, max_files_per_trigger).text(folder).select(*line_columns())
 
 
 def _trigger(writer, available_now: bool):

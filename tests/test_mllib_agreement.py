@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import ChiSquareTest, Correlation, Summarizer
 from pyspark.sql import functions as F
 
+from tabulon.operators.ranks import rank_arrays
 from tabulon.operators.correlation import pearson_matrix, spearman_matrix
 from tabulon.operators.independence import chi_square_test
 from tabulon.operators.summary import numeric_summary
@@ -63,7 +64,8 @@ def test_chi_square_agrees_with_ml(spark):
 
 def test_no_window_over_the_whole_data(spark):
     df = clean_frame(spark)
-    plan = spearman_matrix(df, ["a", "b"], id_col="id")._jdf.queryExecution().executedPlan().toString()
+    long = df.select(F.col("id").alias("rid"), F.posexplode(F.array("a", "b")).alias("i", "v"))
+    plan = rank_arrays(long)._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows
     for line in windows:
