@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: At most so many frequent pre-tokens are held by every task.
 FREQUENT = 500_000
 #: A word can be frequent if some task reads it so many times; others occur less often than that in every task.
-REPEATED = 4
+REPEATED = 2
 #: Words and chunks of text that a task remembers at a time.
 REMEMBERED = 500_000
 
