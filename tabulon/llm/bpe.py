@@ -53,9 +53,30 @@ class Vocabulary:
         return tiktoken.Encoding("words", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
 
     @property
-    def id_type(self) -> np.dtype:
-        """The narrowest type for ids that leaves its greatest value free."""
-        return np.dtype("<u2" if max(self.ranks.values(), default=0) < 0xFF00 else "<u4")
+    def size(self) -> int:
+        """One more than the greatest id."""
+        return max(self.ranks.values(), default=0) + 1
+
+
+class Alphabet:
+    """A character for every id, given out by frequency: UTF-8 takes one byte for the commonest.
+
+    The character ``OPEN`` stands for a word whose ids are still to come.
+    """
+
+    OPEN = "\0"
+
+    def __init__(self, counts: np.ndarray):
+        self.ids = np.concatenate([[0], np.argsort(-counts, kind="stable")]).astype("<u4")
+        self.signs = [""] * len(counts)
+        for place, i in enumerate(self.ids[1:].tolist(), 1):
+            self.signs[i] = chr(place)
+
+    def write(self, ids: list[int]) -> str:
+        return "".join([self.signs[i] for i in ids])
+
+    def read(self, signs: str) -> np.ndarray:
+        return self.ids[np.frombuffer(signs.encode("utf-32-le", "surrogatepass"), "<u4")]
 
 
 def split_chunks(text: str) -> list[str]:
@@ -108,47 +129,50 @@ def _repeated_words(pattern: str):
     return find
 
 
-def frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
-    """Ids of the ``FREQUENT`` most frequent words of the column ``text``."""
+def frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> tuple[dict[str, str], Alphabet]:
+    """The ``FREQUENT`` most frequent words of the column ``text`` with their ids, written in an alphabet made from them."""
     counts = texts.select("text").mapInArrow(_repeated_words(vocabulary.pattern), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    encode, kind = vocabulary.word_encoder(), vocabulary.id_type
-    words = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toArrow()["word"].to_pylist()
-    return {word: np.array(encode(word), kind).tobytes() for word in words}
+    encode = vocabulary.word_encoder()
+    words = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    ids = [encode(word) for word in words["word"].to_pylist()]
+    times = np.repeat(words["n"].to_numpy(), [len(i) for i in ids])
+    alphabet = Alphabet(np.bincount(np.array([i for word in ids for i in word], np.int64), times, vocabulary.size))
+    return dict(zip(words["word"].to_pylist(), map(alphabet.write, ids), strict=True)), alphabet
 
 
 class Reader:
-    """Ids of a text's frequent words; every other word leaves the greatest id as an open place."""
+    """Ids of a text's frequent words; every other word leaves an open place."""
 
-    def __init__(self, table: dict[str, bytes], vocabulary: Vocabulary):
+    def __init__(self, table: dict[str, str], vocabulary: Vocabulary):
         self.table = table
         self.split = Splitter(vocabulary.pattern)
-        self.open = b"\xff" * vocabulary.id_type.itemsize
-        self.chunks: dict[str, tuple[bytes, tuple[str, ...]]] = {}
+        self.chunks: dict[str, tuple[str, tuple[str, ...]]] = {}
 
-    def _chunk(self, chunk: str) -> tuple[bytes, tuple[str, ...]]:
+    def _chunk(self, chunk: str) -> tuple[str, tuple[str, ...]]:
         words = self.split(chunk)
-        found = (b"".join([self.table.get(w, self.open) for w in words]), tuple([w for w in words if w not in self.table]))
+        found = ("".join([self.table.get(w, Alphabet.OPEN) for w in words]), tuple([w for w in words if w not in self.table]))
         if len(self.chunks) >= REMEMBERED:
             self.chunks.clear()
         self.chunks[chunk] = found
         return found
 
-    def ids(self, text: str) -> bytes:
+    def ids(self, text: str) -> str:
         known = self.chunks.get
-        return b"".join([(known(chunk) or self._chunk(chunk))[0] for chunk in split_chunks(text)])
+        return "".join([(known(chunk) or self._chunk(chunk))[0] for chunk in split_chunks(text)])
 
     def others(self, text: str) -> list[str]:
         known = self.chunks.get
         return [word for chunk in split_chunks(text) for word in (known(chunk) or self._chunk(chunk))[1]]
 
 
-def _pack(ids: bytes) -> bytes:
+def _pack(signs: str) -> bytes:
     """Compressed for the shuffle, after the length."""
-    return len(ids).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(ids, asbytes=True)
+    plain = signs.encode("utf-8", "surrogatepass")
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(plain, asbytes=True)
 
 
-def _unpack(packed: bytes) -> bytes:
-    return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+def _unpack(packed: bytes) -> str:
+    return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True).decode("utf-8", "surrogatepass")
 
 
 def decode_ids(ids: np.ndarray, token_bytes: list[bytes]) -> bytes:
@@ -167,10 +191,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("key"), F.hash(text, F.col(id_col)).alias("print"), text.alias("text"), F.col(id_col).cast("bigint").alias("doc_id"))
     held = rows.sparkSession.sparkContext.broadcast(frequent_words(rows, vocabulary))
-    kind = vocabulary.id_type
 
     def explode(batches):
-        reader = Reader(held.value, vocabulary)
+        reader = Reader(held.value[0], vocabulary)
         for batch in batches:
             others = [reader.others(text) for text in batch.column(2).to_pylist()]
             counts = [len(words) for words in others]
@@ -180,35 +203,35 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
             yield pa.record_batch([batch.column(0).take(of), batch.column(1).take(of), pa.array(places), words], names=["key", "print", "place", "word"])
 
     def encode(batches):
-        encoder, known = vocabulary.word_encoder(), {}
+        encoder, alphabet, known = vocabulary.word_encoder(), held.value[1], {}
         for batch in batches:
             words = batch.column(3).to_pylist()
             for word in set(words) - known.keys():
-                known[word] = np.array(encoder(word), kind).tobytes()
+                known[word] = alphabet.write(encoder(word)).encode("utf-8", "surrogatepass")
             pieces = [place.to_bytes(4, "big") + known[word] for place, word in zip(batch.column(2).to_pylist(), words, strict=True)]
             yield pa.record_batch([*batch.columns[:2], pa.array(pieces, pa.binary())], names=["key", "print", "piece"])
 
     def start(batches):
-        reader = Reader(held.value, vocabulary)
+        reader = Reader(held.value[0], vocabulary)
         for batch in batches:
             ids = pa.array([_pack(reader.ids(text)) for text in batch.column(2).to_pylist()], pa.binary())
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), ids], names=["key", "print", "doc_id", "ids"])
 
-    token_bytes = [b""] * (max(vocabulary.ranks.values(), default=0) + 1)
+    token_bytes = [b""] * vocabulary.size
     for token, rank in vocabulary.ranks.items():
         token_bytes[rank] = token
 
     def assemble(batches):
-        gap = re.compile(b"\xff" * kind.itemsize)
+        gap, alphabet = re.compile(Alphabet.OPEN), held.value[1]
         for batch in batches:
             out = []
             for packed, fill in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                ids = _unpack(packed)
+                signs = _unpack(packed)
                 if fill:
-                    rest = iter([piece[4:] for piece in sorted(fill)])
-                    ids = gap.sub(lambda _: next(rest), ids)
-                numbers = np.frombuffer(ids, kind)
-                whole = numbers.astype("<u4").tobytes()
+                    rest = iter([piece[4:].decode("utf-8", "surrogatepass") for piece in sorted(fill)])
+                    signs = gap.sub(lambda _: next(rest), signs)
+                numbers = alphabet.read(signs)
+                whole = numbers.tobytes()
                 out.append((len(numbers), whole, hashlib.sha256(whole).hexdigest(), hashlib.sha256(decode_ids(numbers, token_bytes)).hexdigest()))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             types = (pa.int64(), pa.binary(), pa.string(), pa.string())
