@@ -73,20 +73,21 @@ def contingency_counts(long: DataFrame) -> DataFrame:
 def chi_square_from_long(long: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """``feature_index, statistic, degrees_of_freedom, p_value`` for each feature.
 
-    The observed cells are aggregated once.  Category totals come from a
-    window over ``(feature, value)``, which holds one row per class; class
-    totals, feature totals and the numbers of categories and classes come
-    from partial aggregations and joins, so no task ever holds all of a
-    feature's cells (a continuous feature fails the category limit without
-    gathering its values in one place).
+    Categories and classes are counted first, and the small table of these
+    numbers is joined to the observed cells before anything else, so a
+    continuous feature or label fails the limit before its cells are gathered.
+    After that a window over ``(feature, value)`` holds one row per class, and
+    the other totals come from partial aggregations and joins.
     """
     by_value = Window.partitionBy("feature_index", "value")
-    cells = (
-        contingency_counts(long)
-        .withColumnRenamed("count", "o")
-        .withColumn("r", F.sum("o").over(by_value))
-        .withColumn("new_value", (F.row_number().over(by_value.orderBy("label")) == 1).cast("long"))
+    observed_cells = contingency_counts(long).withColumnRenamed("count", "o")
+    sizes = observed_cells.groupBy("feature_index").agg(
+        (F.count_distinct("value") + F.max(F.col("value").isNull().cast("long"))).alias("categories"),
+        F.count_distinct("label").alias("classes"),
     )
+    too_many = F.greatest("categories", "classes") > max_categories
+    limited = F.when(too_many, F.raise_error(F.lit(f"more than {max_categories} categories or classes"))).otherwise(F.col("categories"))
+    cells = observed_cells.join(F.broadcast(sizes.select("feature_index", limited.alias("categories"))), "feature_index").withColumn("r", F.sum("o").over(by_value))
     class_totals = cells.groupBy("feature_index", "label").agg(F.sum("o").alias("k"))
     feature_totals = class_totals.groupBy("feature_index").agg(
         F.sum("k").alias("rows"), F.count(F.lit(1)).alias("classes")
@@ -97,17 +98,14 @@ def chi_square_from_long(long: DataFrame, max_categories: int = MAX_CATEGORIES)
     sums = full.groupBy("feature_index").agg(
         F.sum((observed - expected) * (observed - expected) / expected).alias("s"),
         F.sum(expected).alias("e"),
-        F.sum("new_value").alias("categories"),
+        F.first("categories").alias("categories"),
         F.first("classes").alias("classes"),
         F.first("rows").alias("rows"),
     )
     dof = (F.col("categories") - 1) * (F.col("classes") - 1)
     # Empty cells are not in the table; each contributes its expected count.
     raw = F.greatest(F.col("s") + (F.col("rows").cast("double") - F.col("e")), F.lit(0.0))
-    too_many = (F.col("categories") > max_categories) | (F.col("classes") > max_categories)
-    statistic = F.when(too_many, F.raise_error(F.lit(f"more than {max_categories} categories or classes"))).otherwise(
-        F.when(dof == 0, F.lit(0.0)).otherwise(raw)
-    )
+    statistic = F.when(dof == 0, F.lit(0.0)).otherwise(raw)
     return sums.select(
         F.col("feature_index").cast("int").alias("feature_index"),
         statistic.alias("statistic"),

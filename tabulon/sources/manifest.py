@@ -14,6 +14,8 @@ therefore numbered by as many tasks as it has splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -36,9 +38,11 @@ PASSENGER_SCHEMA = StructType(
 )
 PASSENGER_COLUMNS = [f.name for f in PASSENGER_SCHEMA.fields]
 
-CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = StructType(PASSENGER_SCHEMA.fields + [StructField(CORRUPT, StringType())])
-_PARSE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in PASSENGER_COLUMNS])
+_PARSE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# How numbers are written; anything else in a number field is a bad number.
+_INTEGER = r"^[+-]?\d+$"
+_DECIMAL = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Inf(inity)?)$"
 
 # Why a record line is quarantined.
 FIELD_COUNT = "field_count"
@@ -84,27 +88,49 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
+    """Number of comma-separated fields, commas inside double quotes not counting.
+
+    A quote that is never closed takes in the rest of the line.
+    """
+    return F.size(F.split(F.regexp_replace(line, '"[^"]*("|$)', ""), ",", -1))
+
+
+def _typed(fields: Column) -> Column:
+    """The record's fields in their declared types; a number written in any other way is null."""
+
+    def value(field: StructField) -> Column:
+        text = fields[field.name]
+        if isinstance(field.dataType, StringType):
+            return text
+        pattern = _DECIMAL if isinstance(field.dataType, DoubleType) else _INTEGER
+        return F.when(text.rlike(pattern), text.try_cast(field.dataType))
+
+    return F.struct(*[value(f).alias(f.name) for f in PASSENGER_SCHEMA.fields])
+
+
+def _has_bad_number(fields: Column, record: Column) -> Column:
+    """Whether a field that is not empty lost its value to :func:`_typed`."""
+    return F.exists(F.array(*[(fields[c] != "") & record[c].isNull() for c in PASSENGER_COLUMNS]), lambda bad: F.coalesce(bad, F.lit(False)))
 
 
-def classify(numbered: DataFrame) -> DataFrame:
+def classify(numbered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Tag each numbered line as ``header``, ``blank``, ``valid`` or a quarantine reason.
 
     A record is valid when it has exactly 11 fields and every non-empty
     numeric field parses as its declared type (NaN is a double).  The parsed
-    record is kept in ``record``.
+    record is kept in ``record``; ``keep`` passes extra columns through.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    parsed = F.from_csv(text, _PARSE_SCHEMA.simpleString(), _PARSE_OPTIONS)
+    parsed = F.from_csv(text, _TEXT_SCHEMA.simpleString(), _PARSE_OPTIONS)
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(text == "", F.lit("blank"))
-        .when(field_count(text) != len(PASSENGER_COLUMNS), F.lit(FIELD_COUNT))
-        .when(F.col("record")[CORRUPT].isNotNull(), F.lit(BAD_NUMBER))
+        .when(F.col("line") == "", F.lit("blank"))
+        .when(field_count(F.col("line")) != len(PASSENGER_COLUMNS), F.lit(FIELD_COUNT))
+        .when(_has_bad_number(F.col("fields"), F.col("record")), F.lit(BAD_NUMBER))
         .otherwise(F.lit("valid"))
     )
-    return numbered.select("file_name", "line_no", text.alias("line"), parsed.alias("record")).withColumn("kind", kind)
+    split = numbered.select("file_name", "line_no", text.alias("line"), parsed.alias("fields"), *keep)
+    return split.withColumn("record", _typed(F.col("fields"))).withColumn("kind", kind).drop("fields")
 
 
 def valid_records(classified: DataFrame) -> DataFrame:
@@ -129,8 +155,8 @@ def parse_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     valid records needs no line numbers.  ``keep`` passes extra columns through.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    parsed = F.from_csv(text, _PARSE_SCHEMA.simpleString(), _PARSE_OPTIONS)
+    parsed = F.from_csv(text, _TEXT_SCHEMA.simpleString(), _PARSE_OPTIONS)
     kept = ["file_name", *(keep or [])]
-    staged = lines.select(*kept, parsed.alias("record"), field_count(text).alias("fields"))
-    valid = (F.col("fields") == len(PASSENGER_COLUMNS)) & F.col("record")[CORRUPT].isNull()
+    staged = lines.select(*kept, parsed.alias("fields"), field_count(text).alias("field_count")).withColumn("record", _typed(F.col("fields")))
+    valid = (F.col("field_count") == len(PASSENGER_COLUMNS)) & ~_has_bad_number(F.col("fields"), F.col("record"))
     return staged.where(valid).select(*kept, *[F.col("record")[c].alias(c) for c in PASSENGER_COLUMNS])

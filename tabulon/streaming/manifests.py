@@ -21,7 +21,7 @@ from tabulon.sources.manifest import (
     valid_records,
 )
 from tabulon.sources.streams import file_stream
-from tabulon.streaming.running import start_running_aggregate
+from tabulon.streaming.running import read_batches, start_running_aggregate, write_batch
 
 TEXT_SCHEMA = StructType([StructField("value", StringType())])
 
@@ -50,19 +50,19 @@ def start_incremental_load(
     """Load manifest files as they arrive, each exactly once, into ``typed`` and ``quarantine``.
 
     Each micro-batch is loaded with the batch rules (declared schema, line
-    numbers, quarantine reasons) and appended under ``batch_id=<n>``; the
+    numbers, quarantine reasons) and written in a folder of its own; the
     checkpoint records which files were committed, so a restart continues
-    with the files not yet loaded.  A batch replayed after a failure appends
-    the same rows again, which :func:`read_loaded` drops by their key (file
-    name and line number); nothing is ever deleted.  A file sent again under
-    a new name is a new file.
+    with the files not yet loaded.  A batch replayed after a failure is
+    written beside its first attempt, of which :func:`read_loaded` reads
+    nothing; nothing is ever deleted.  A file sent again under a new name is
+    a new file.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify(number_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid_records(classified).write.mode("append").parquet(f"{output}/typed/batch_id={batch_id}")
-            quarantined(classified).write.mode("append").parquet(f"{output}/quarantine/batch_id={batch_id}")
+            write_batch(valid_records(classified), f"{output}/typed", batch_id)
+            write_batch(quarantined(classified), f"{output}/quarantine", batch_id)
         finally:
             classified.unpersist()
 
@@ -79,7 +79,7 @@ def read_loaded(spark: SparkSession, output: str, table: str = "typed") -> DataF
 
     Each record line appears once, even if its batch was written twice.
     """
-    return spark.read.parquet(f"{output}/{table}").drop("batch_id").dropDuplicates(["file_name", "line_no"])
+    return read_batches(spark, f"{output}/{table}").drop("batch_id")
 
 
 def valid_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def start_file_arrivals(lines: DataFrame, checkpoint: str, output: str) -> Strea
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
+        write_batch(batch, output, batch_id)
 
     return (
         arrivals.writeStream.outputMode("update")
@@ -132,7 +132,7 @@ def start_file_arrivals(lines: DataFrame, checkpoint: str, output: str) -> Strea
 
 def _latest_per_key(spark: SparkSession, output: str, key: str) -> DataFrame:
     """The row of each ``key`` from the latest batch that published it."""
-    updates = spark.read.parquet(output)
+    updates = read_batches(spark, output)
     latest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
     return updates.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
 
@@ -169,7 +169,7 @@ def start_daily_records(lines: DataFrame, checkpoint: str, output: str, delay: s
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
+        write_batch(batch, output, batch_id)
 
     return (
         counted.writeStream.outputMode("update")

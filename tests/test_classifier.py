@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tabulon.plans.passengers import labeled_passengers, score_passengers, train_survival_model
+from tabulon.plans.preparation import survival_classifier_accuracy
 
 
 def test_held_out_accuracy_beats_majority_class(spark, data_dir):
@@ -22,3 +23,9 @@ def test_held_out_accuracy_beats_majority_class(spark, data_dir):
     assert accuracy > majority + 0.05, (accuracy, majority)
     probs = scored.agg(F.min("survival_probability"), F.max("survival_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+
+
+def test_held_out_accuracy_keeps_up_with_the_baseline(spark, data_dir):
+    (row,) = survival_classifier_accuracy(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert row.test_ids > 1000 and row.train_ids > 3 * row.test_ids
+    assert row.accuracy == row.correct / row.test_ids >= row.baseline_accuracy - 0.005

@@ -72,3 +72,9 @@ def test_null_label_is_an_error(spark):
     # Raised inside a join stage the error can reach Python unconverted.
     with pytest.raises((PySparkException, Py4JJavaError)):
         chi_square_test(df, ["f"], "label").collect()
+
+
+def test_continuous_label_is_an_error(spark):
+    df = spark.range(300).selectExpr("1 AS a", "CAST(id AS DOUBLE) AS label")
+    with pytest.raises(Exception, match="more than 100 categories or classes"):
+        chi_square_test(df, ["a"], "label", max_categories=100).collect()

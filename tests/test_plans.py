@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabulon.plans import manifests, manifests_sql, passengers, passengers_sql, vectors, vectors_sql
+from tabulon.plans import manifests, manifests_sql, passengers, passengers_sql, preparation, preparation_sql, vectors, vectors_sql
 from tests.sqlcheck import assert_matches, duck
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     (vectors.spearman_labeled_points, vectors_sql.SPEARMAN_LABELED_POINTS),
     (vectors.chi_square_labeled_points, vectors_sql.CHI_SQUARE_LABELED_POINTS),
     (vectors.contingency_counts_labeled_points, vectors_sql.CONTINGENCY_COUNTS_LABELED_POINTS),
+    (passengers.numeric_summary_by_sex, passengers_sql.NUMERIC_SUMMARY_BY_SEX),
+    (preparation.impute_passengers, preparation_sql.IMPUTE_PASSENGERS),
+    (preparation.ticket_group_survival, preparation_sql.TICKET_GROUP_SURVIVAL),
     (manifests.late_manifest_lines, manifests_sql.LATE_MANIFEST_LINES),
 ]
 

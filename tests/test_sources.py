@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from tabulon.plans.manifests import classified_lines, load_manifest_typed, quarantine_summary_by_file
+from tabulon.plans.manifests import classified_lines, latest_manifest_records, load_manifest_typed, quarantine_summary_by_file
 from tabulon.sources.csv import infer_csv_schema, read_csv
-from tabulon.sources.manifest import number_lines, read_lines
+from tabulon.sources.manifest import classify, number_lines, parse_records, read_lines
 
 HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 
@@ -109,3 +109,32 @@ def test_per_file_profiles(spark, tmp_path):
     summary = {(r.file_name, r.column_name): r for r in numeric_summary_by_file(spark, folder).collect()}
     assert summary[("clean.csv", "Age")].mean == 25.0 and summary[("gaps.csv", "Age")].mean == 0.0
     assert summary[("gaps.csv", "Fare")].n == 2 and summary[("gaps.csv", "Fare")].max == 5.0
+
+
+def test_numbers_and_quotes_are_checked_strictly(spark):
+    # Made-up records, each with one thing to find.
+    lines = {
+        2: ("valid", '1,3,"A, B",male,22.5,1,0,T1,7e1,,S'),
+        3: ("valid", "2,3,A,male,,1,0,T1,NaN,,"),
+        4: ("bad_number", "3,3,A,male,22d,1,0,T1,7,,S"),
+        5: ("bad_number", "4,3,A,male, 22,1,0,T1,7,,S"),
+        6: ("bad_number", "5,3,A,male,22,1,0,T1,0x1p3,,S"),
+        7: ("bad_number", "6,99999999999,A,male,22,1,0,T1,7,,S"),
+        8: ("field_count", '7,3,"A, B,male,22,1,0,T1,7,,S'),
+        9: ("field_count", "8,3,A,male,22,1,0,T1,7,,S,"),
+    }
+    numbered = spark.createDataFrame([("f.csv", n, line) for n, (_, line) in lines.items()], "file_name string, line_no int, line string")
+    assert {r.line_no: r.kind for r in classify(numbered).collect()} == {n: kind for n, (kind, _) in lines.items()}
+    assert sorted(r.PassengerId for r in parse_records(numbered).collect()) == [1, 2]
+
+
+def test_latest_record_of_each_passenger(spark, tmp_path):
+    # Made-up deliveries: the second file comes later, and its last record is broken.
+    rows = [
+        ("a.csv", 1, "header", 1), ("a.csv", 2, "1,3,Old,male,22,1,0,T1,7,C1,S", 1), ("a.csv", 3, "2,3,Only,male,22,1,0,T1,7,,S", 1),
+        ("b.csv", 1, "header", 2), ("b.csv", 2, "1,3,Tied,male,22,1,0,T1,7,,S", 2), ("b.csv", 3, "1,3,New,male,,1,0,T1,7,,S", 2), ("b.csv", 4, "2,x,Bad,male,22,1,0,T1,7,,S", 3),
+    ]
+    table = spark.createDataFrame(rows, "file_name string, line_no int, line string, at long").selectExpr("file_name", "line_no", "line", "timestamp_seconds(at) AS received_at")
+    table.write.parquet(str(tmp_path / "manifest_lines.parquet"))
+    got = latest_manifest_records(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.PassengerId, r.Name, r.Age, r.Cabin, r.file_name, r.line_no, r.record_count) for r in got) == [(1, "New", None, None, "b.csv", 3, 3), (2, "Only", 22.0, None, "a.csv", 3, 1)]

@@ -10,7 +10,7 @@ from tabulon.operators.profile import profile_table
 from tabulon.plans.manifests import load_manifest_typed
 from tabulon.streaming import manifests as SM
 from tabulon.streaming import tables as ST
-from tabulon.streaming.running import read_published
+from tabulon.streaming.running import read_batches, read_published, write_batch
 from tests.conftest import close
 
 HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -122,3 +122,12 @@ def test_file_arrivals_and_late_days(spark, tmp_path):
     daily = {r.sailing_date: r.records for r in SM.read_daily_records(spark, str(tmp_path / "daily")).collect()}
     # The Jan 10 records of the second batch arrive after the watermark passed Jan 18 and are dropped.
     assert daily == {dt.date(2026, 1, 10): 1, dt.date(2026, 1, 20): 1}
+
+
+def test_replayed_batch_is_read_once(spark, tmp_path):
+    output = str(tmp_path / "batches")
+    write_batch(spark.range(3), output, 0)
+    write_batch(spark.range(10, 12), output, 1)
+    write_batch(spark.range(10, 15), output, 1)  # The first attempt broke off after two rows.
+    assert sorted(tuple(r) for r in read_batches(spark, output).select("batch_id", "id").collect()) == [(0, 0), (0, 1), (0, 2), *[(1, i) for i in range(10, 15)]]
+    assert sorted(r.id for r in read_published(spark, output).collect()) == list(range(10, 15))
