@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
 from tabulon.operators.summary import numeric_summary, row_count
+from tabulon.plans.lineage import materialize
 from tabulon.sources.csv import infer_csv_schema, read_csv
 from tabulon.sources.manifest import classify, number_lines, quarantined, read_lines, valid_records
 from tabulon.sources.tables import read_table
@@ -140,6 +141,26 @@ def quarantine_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- line arrivals
 
 
+def latest_manifest_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The current passenger table: of each passenger the valid record received last.
+
+    On a tie the greater file name wins, then the greater line number.
+    ``record_count`` counts all valid records of the passenger.  The table is
+    written to ``output``, by default in the session's checkpoint folder.
+    """
+    valid = classify(read_table(spark, folder, "manifest_lines"), keep=["received_at"]).where("kind = 'valid'")
+    latest = (
+        valid.where("record.PassengerId is not null")
+        .groupBy("record.PassengerId")
+        .agg(F.max(F.struct("received_at", "file_name", "line_no", "record")).alias("last"), F.count(F.lit(1)).alias("record_count"))
+        .select("last.record.*", "last.file_name", "last.line_no", "last.received_at", "record_count")
+    )
+    if output is None:
+        return materialize(latest)
+    latest.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def sailing_date(file_name) -> F.Column:
     """The sailing day encoded as ``manifest_YYYYMMDD_...`` in a file name."""
     return F.to_date(F.regexp_extract(file_name, r"manifest_(\d{8})", 1), "yyyyMMdd")

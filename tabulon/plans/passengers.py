@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.metrics import METRIC_NAMES
 from tabulon.operators import summary
 from tabulon.operators.correlation import _pearson_cells, correlation_matrices, pearson_matrix, spearman_matrix
 from tabulon.operators.features import assemble_features, null_rows, numeric_to_double, select_numeric
@@ -149,6 +150,19 @@ def null_age_passengers(spark: SparkSession, folder: str) -> DataFrame:
     return null_rows(passengers(spark, folder), "Age")
 
 
+def numeric_summary_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of every numeric column by Sex, within each normalized value and within each recorded spelling.
+
+    ``level`` is ``group`` for the normalized values (trimmed, lower case) and
+    ``spelling`` for the recorded ones, so a spelling can be held against its group.
+    """
+    df = passengers(spark, folder)
+    sex = F.lower(F.trim("Sex"))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), value.alias("value"), sex.alias("sex_group")) for level, value in (("group", sex), ("spelling", F.col("Sex")))])
+    result = summary.numeric_summary(df.select("*", F.inline(levels)), by=["level", "value", "sex_group"])
+    return result.select("level", "value", "column_name", F.col("sex_group").alias("sex"), *METRIC_NAMES)
+
+
 # ------------------------------------------------------------ data quality
 
 

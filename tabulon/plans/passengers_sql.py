@@ -80,6 +80,16 @@ SELECT Pclass, column_name,
 FROM v GROUP BY Pclass, k, column_name"""
 
 
+def _by_sex(level: str, value: str) -> str:
+    values = _values("passengers", [c for c, _ in NUMERIC], True, f", {value} AS value, lower(trim(Sex, ' ')) AS sex_group")
+    return f"""SELECT '{level}' AS level, value, column_name, sex_group AS sex,
+  {METRICS_SQL}
+FROM ({values}) GROUP BY value, sex_group, k, column_name"""
+
+
+NUMERIC_SUMMARY_BY_SEX = _by_sex("group", "lower(trim(Sex, ' '))") + "\nUNION ALL " + _by_sex("spelling", "Sex")
+
+
 def _nulls(table: str, cols: list[tuple[str, str]]) -> str:
     return "\n  UNION ALL ".join(
         f"SELECT {k} AS ordinal, '{c}' AS column_name, '{t}' AS data_type, count(*)::BIGINT AS total_count, "

@@ -57,6 +57,11 @@ def correlate_vector_rows(spark: SparkSession, folder: str) -> DataFrame:
     return correlation_matrices(vector_rows(spark, folder), "features", VECTOR_SLOTS, id_col="vec_id")
 
 
+def correlate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson and Spearman matrices of all slots of the table ``embeddings``; rows without a vector are left out."""
+    return correlation_matrices(read_table(spark, folder, "embeddings").where("embedding is not null"), "embedding", id_col="vec_id")
+
+
 def spearman_vector_rows_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman matrix from sketch-based ranks: two passes, no shuffle of the rows."""
     return approx_spearman_matrix(vector_rows(spark, folder), "features", VECTOR_SLOTS)
