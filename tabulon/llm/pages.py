@@ -2,8 +2,8 @@
 
 A page becomes a flat list of text blocks.  A block is judged by its own word
 count and link density, those of the blocks before and after it, and by
-whether it lies in an article or in a marked side part of the page.  Spark
-trains the tree on a small labelled table of such blocks.
+whether it lies in an article or in a marked side part of the page.  An
+article ends the mark that the name of a part around it gave.  Spark trains the tree on a small labelled table of such blocks.
 """
 
 from __future__ import annotations
@@ -28,11 +28,15 @@ BREAKS = frozenset(
 #: Elements that hold others, and those of them that mark a side part.
 PARTS = frozenset("article aside body dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
 ASIDE = frozenset("aside dialog footer form header menu nav".split())
-#: Words in a part's class, id or role that mark a side part.
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisements?|alerts?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|notifications?|pagination|popup|promos?|promotion|recommended|related|respond|share|sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?![a-z])"
+#: Names in a part's class, id or role that mark a side part.  A longer name ("cookie-notice", "site-header") counts if it is
+#: made of these words only, or of one beside a word for its kind or place; "has-sidebar" and "elementor-widget" say something else.
+_SIDE = (
+    r"(?:ads?|adverts?|advertisements?|alerts?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|notifications?|pagination|popup|promos?|promotion|recommended|related|respond|share|sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)"
 )
+ASIDE_NAMES = re.compile(rf"(?<!\S)(?:(?:site|main|top|bottom|primary|secondary)[-_]+)?{_SIDE}(?:[-_]+(?:{_SIDE}|area|articles|bar|box|buttons?|form|icons?|links?|list|posts|stories|\d+))*(?!\S)")
+#: Those that mark a side part even if it is made of articles, as comments and teasers often are.
+ASIDE_ARTICLES = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisements?|comments?|disqus|promos?|recommended|related|respond|sponsored)(?![a-z])")
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|$)|<({UNREAD})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)""",
@@ -78,7 +82,7 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space within a block as single spaces."""
     blocks: list[Block] = []
-    parts: list[tuple[str, bool, bool]] = []
+    parts: list[tuple[str, bool, bool, bool]] = []
     text: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -86,7 +90,7 @@ def text_blocks(page: str) -> list[Block]:
     def close_block() -> None:
         words = html.unescape("".join(text)).split()
         if words:
-            inside = parts[-1] if parts else ("", False, False)
+            inside = parts[-1] if parts else ("", False, False, False)
             anchors = len(html.unescape(" ".join(linked)).split())
             blocks.append(Block(" ".join(words), len(words), min(1.0, anchors / len(words)), inside[1], inside[2]))
         text.clear()
@@ -113,10 +117,13 @@ def text_blocks(page: str) -> list[Block]:
             if tag not in PARTS:
                 continue
             if not token[2]:
-                article, aside = parts[-1][1:] if parts else (False, False)
-                names = " ".join(_NAMES.findall(token[4])).lower() if tag != "body" else ""
-                aside = aside or tag in ASIDE and not (tag == "header" and article) or bool(ASIDE_NAMES.search(names))
-                parts.append((tag, article or tag in ("article", "main"), aside))
+                article, aside, fixed = parts[-1][1:] if parts else (False, False, False)
+                names = " ".join(name.strip("\"'") for name in _NAMES.findall(token[4])).lower() if tag != "body" else ""
+                named = [name[0] for name in ASIDE_NAMES.finditer(names)]
+                if tag in ("article", "main"):
+                    article, aside = True, fixed or aside and any(part[0] == "article" for part in parts)
+                fixed = fixed or tag in ASIDE and not (tag == "header" and article) or any(map(ASIDE_ARTICLES.search, named))
+                parts.append((tag, article, aside or fixed or bool(named), fixed))
             elif any(part[0] == tag for part in parts):
                 while parts.pop()[0] != tag:
                     pass
