@@ -18,8 +18,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text to read.
-UNREAD = "script|style|noscript|template|textarea|select|svg|math|iframe|object|title|button|head"
+#: Elements whose content is never text to read.  Without a closing tag the first take in the rest of the page, the others nothing.
+UNREAD_TO_END = "script|style|textarea|title"
+UNREAD = "noscript|template|select|svg|math|iframe|object|button"
 #: Elements that end a block of text.
 BREAKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -38,8 +39,10 @@ ASIDE_NAMES = re.compile(rf"(?<!\S)(?:(?:site|main|top|bottom|primary|secondary)
 #: Those that mark a side part even if it is made of articles, as comments and teasers often are.
 ASIDE_ARTICLES = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisements?|comments?|disqus|promos?|recommended|related|respond|sponsored)(?![a-z])")
 
+_REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|$)|<({UNREAD})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)""",
+    rf"""<!--.*?(?:-->|$)|<({UNREAD_TO_END})(?=[\s/>]){_REST}>.*?(?:</\1\s*>|$)|<(?:svg|math)(?=[\s/>]){_REST}(?<=/)>|<({UNREAD})(?=[\s/>]){_REST}>.*?</\2\s*>"""
+    rf"""|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>{_REST})(?:>|$)|<[!?/][^>]*(?:>|$)""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -106,9 +109,9 @@ def text_blocks(page: str) -> list[Block]:
         if token.start() > at:
             read(page[at : token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token["tag"] or "").lower()
         if tag == "a":
-            in_link = not token[2]
+            in_link = not token["close"]
         elif tag == "br":
             text.append(" ")
         elif tag in BREAKS:
@@ -116,9 +119,9 @@ def text_blocks(page: str) -> list[Block]:
             in_link = False
             if tag not in PARTS:
                 continue
-            if not token[2]:
+            if not token["close"]:
                 article, aside, fixed = parts[-1][1:] if parts else (False, False, False)
-                names = " ".join(name.strip("\"'") for name in _NAMES.findall(token[4])).lower() if tag != "body" else ""
+                names = " ".join(name.strip("\"'") for name in _NAMES.findall(token["rest"])).lower() if tag != "body" else ""
                 named = [name[0] for name in ASIDE_NAMES.finditer(names)]
                 if tag in ("article", "main"):
                     article, aside = True, fixed or aside and any(part[0] == "article" for part in parts)

@@ -39,3 +39,22 @@ def test_articles_in_named_wrappers_stay(tree, page):
 )
 def test_side_parts_go(tree, side):
     assert main_text(f"<article><p>{TEXT}</p>{side}</article>", tree) == TEXT
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<html><head><title>T</title><style>p {}</style><body>",
+        '<svg viewBox="0 0 1 1" />',
+        "<math/>",
+        "<button>",
+        "<svg><title>Icon</title><text>Icon</text></svg>",
+        "<noscript>Turn scripts on</noscript>",
+    ],
+)
+def test_text_after_unclosed_elements_stays(tree, before):
+    assert main_text(f"{before}<article><p>{TEXT}</p></article>", tree) == TEXT
+
+
+def test_unclosed_script_takes_in_the_rest(tree):
+    assert main_text(f"<article><p>{TEXT}</p><script>var a = 1;<p>{TEXT}</p></article>", tree) == TEXT
