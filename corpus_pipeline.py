@@ -1,7 +1,8 @@
 """Clean a document table for language-model training and turn it into tokens.
 
 Each stage takes the rows that the one before it kept.  All but the last
-return the columns of ``documents``; ``run`` applies them in order.
+return the columns of ``documents`` and a ``row_key``, by which they decide and
+join; ``run`` applies them in order.
 """
 
 from __future__ import annotations
@@ -18,22 +19,31 @@ from tabulon.llm.store import stored
 from tabulon.sources.tables import read_table
 
 
+#: The column that tells rows apart, whatever their ``doc_id`` is.
+KEY = "row_key"
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language; those that lack a language label get the predicted one."""
-    found = identify_language(docs, train_language_model(docs), lang_out="_predicted", score_out="_score")
-    return found.where(F.col("_predicted") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "_predicted")).select(docs.columns)
+    """Drop documents without text in a language; those that lack a language label get the predicted one.
+
+    Every row gets its ``row_key`` here, which holds once the result is written.
+    """
+    found = identify_language(docs.withColumn(KEY, F.monotonically_increasing_id()), train_language_model(docs), lang_out="_predicted", score_out="_score")
+    return found.where(F.col("_predicted") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns, KEY)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies keep the document with the least id; rows without an id stay."""
-    first = stored(similar_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Of every group of near copies keep the document with the least id; one without an id only if all lack it."""
+    groups = similar_documents(docs, words=5, percent=80, id_col=KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
+    first = stored(groups.join(docs.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(F.min(order)[KEY].alias(KEY)).select(KEY))
+    return docs.join(first, KEY, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = stored(find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = stored(find_contamination(docs, read_table(spark, sf_dir, "benchmark"), id_col=KEY).select(F.col("doc_id").alias(KEY)).distinct())
+    return docs.join(found, KEY, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every remaining document."""
-    return encode_table(docs).select("doc_id", "n_tokens", "ids")
+    return encode_table(docs, key_col=KEY).select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [

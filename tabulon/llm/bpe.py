@@ -180,16 +180,17 @@ def decode_ids(ids: np.ndarray, token_bytes: list[bytes]) -> bytes:
     return b"".join([token_bytes[i] for i in ids.tolist()])
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None) -> DataFrame:
     """Encode every whole text and decode it again.
 
     Returns ``doc_id``, ``n_tokens``, ``ids`` (4 bytes each, low byte first),
     ``ids_sha256`` and ``decoded_sha256``.  A null or empty text has no ids.
     No part of a text is read as a special token.  Repeated rows each keep
-    their row.
+    their row.  ``key_col`` names a column of unique numbers, if there is one
+    besides the id, to tell rows apart by.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("key"), F.hash(text, F.col(id_col)).alias("print"), text.alias("text"), F.col(id_col).cast("bigint").alias("doc_id"))
+    rows = docs.select(F.coalesce(F.col(key_col or id_col).cast("bigint"), F.lit(0)).alias("key"), F.hash(text, F.col(id_col)).alias("print"), text.alias("text"), F.col(id_col).cast("bigint").alias("doc_id"))
     held = rows.sparkSession.sparkContext.broadcast(frequent_words(rows, vocabulary))
 
     def explode(batches):

@@ -72,9 +72,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def encode_table(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_table(docs: DataFrame, tokenizer_dir: str | None = None, key_col: str | None = None) -> DataFrame:
     """Encode ``docs`` with ``byte_bpe_50k.tiktoken`` of ``tokenizer_dir``, by default the folder that the environment variable TOKENIZER_DIR names."""
-    return encode_documents(docs, Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    return encode_documents(docs, Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), key_col=key_col)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
