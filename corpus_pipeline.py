@@ -26,9 +26,13 @@ KEY = "row_key"
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a language; those that lack a language label get the predicted one.
 
+    If no document has a label, all texts with a letter stay, without a language.
     Every row gets its ``row_key`` here, which holds once the result is written.
     """
-    found = identify_language(docs.withColumn(KEY, F.monotonically_increasing_id()), train_language_model(docs), lang_out="_predicted", score_out="_score")
+    keyed, model = docs.withColumn(KEY, F.monotonically_increasing_id()), train_language_model(docs)
+    if not model.families:
+        return keyed.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(keyed, model, lang_out="_predicted", score_out="_score")
     return found.where(F.col("_predicted") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns, KEY)
 
 

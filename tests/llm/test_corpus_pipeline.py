@@ -24,3 +24,9 @@ def test_rows_are_told_apart_without_ids(spark, tmp_path):
         docs = stored(stage(spark, docs, str(tmp_path)))
     got = [(r["doc_id"], r["text"].removesuffix(" end")) for r in docs.collect()]
     assert sorted(got, key=str) == sorted([(None, prose[0]), (7, prose[1]), (7, prose[2]), (8, prose[3])], key=str)
+
+
+def test_texts_stay_if_no_language_is_labelled(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Some words", None, "x", 10), (2, "漢字", None, "x", 2), (3, "12 !", None, "x", 4), (4, None, None, "x", None)], DOCS)
+    kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (2, None)]
