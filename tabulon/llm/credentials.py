@@ -2,7 +2,8 @@
 
 One probabilistic automaton per format scores every long token of a text.  A
 token is a secret when its own format explains it much better than the
-automaton of ordinary tokens does.
+automaton of ordinary tokens does.  Tokens may follow a name or a path, as in
+``name=token``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN_CHARS = 6
 #: Tokens that the automata score: long runs of these characters that hold a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{20,}")
+#: Parts of such a run: names, values and steps of a path.
+PART = re.compile(r"[^=/]+")
+#: Shortest part that the automata score.
+PART_CHARS = 20
 #: Formats are told apart by so many first characters; after these only the kinds of characters count.
 PREFIX_CHARS = 4
 #: Least mean log probability per character under a secret's own format; a foreign prefix falls below it.
@@ -82,13 +87,25 @@ def learn_formats(labelled: Iterable[tuple[str, str]]) -> dict[str, Automaton]:
     return {kind: Automaton([symbols(t) for t in tokens]) for kind, tokens in examples.items()}
 
 
-def _classify(token: str, formats: dict[str, Automaton], margin: float) -> tuple[str, float] | None:
+def _classify(token: str, formats: dict[str, Automaton], margin: float) -> tuple[str, float, float] | None:
+    """The token's format, how much better than ordinary it fits, and how well it and its start fit; None if it is no secret."""
     read = symbols(token)
     scores = {kind: automaton.log_likelihood(read) for kind, automaton in formats.items()}
     ordinary = scores.pop("ordinary", float("-inf"))
     kind = max(sorted(scores), key=scores.get)
     gain = scores[kind] - ordinary
-    return (kind, gain) if gain >= margin and scores[kind] >= LEAST_LIKELIHOOD else None
+    if gain < margin or scores[kind] < LEAST_LIKELIHOOD:
+        return None
+    return kind, gain, scores[kind] + max(formats[k].log_likelihood(read[:PREFIX_CHARS]) for k in scores)
+
+
+def _candidates(run: re.Match) -> set[tuple[int, int]]:
+    """Where a credential may lie in a run: all of it, the value after its first ``=``, and each part between ``=`` and ``/``."""
+    text, at = run[0], run.start()
+    places = {(0, len(text)), *(part.span() for part in PART.finditer(text))}
+    if value := text.partition("=")[2]:
+        places.add((len(text) - len(value), len(text)))
+    return {(at + a, at + b) for a, b in places if b - a >= PART_CHARS and any(map(str.isdigit, text[a:b]))}
 
 
 def find_spans(text: str, formats: dict[str, Automaton], margin: float) -> list[tuple[str, int, int, float | None]]:
@@ -101,9 +118,17 @@ def find_spans(text: str, formats: dict[str, Automaton], margin: float) -> list[
         spans += [("access", *m.span(), None) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     fixed = len(spans)
-    for m in CANDIDATE.finditer(text):
-        if all(m.end() <= s[1] or s[2] <= m.start() for s in spans[:fixed]) and (found := _classify(m[0], formats, margin)):
-            spans.append((found[0], *m.span(), found[1]))
+    for run in CANDIDATE.finditer(text):
+        near = [s for s in spans[:fixed] if s[1] < run.end() and run.start() < s[2]]
+        found = []
+        for start, end in _candidates(run):
+            if all(end <= s[1] or s[2] <= start for s in near) and (secret := _classify(text[start:end], formats, margin)):
+                found.append((secret[2], (secret[0], start, end, secret[1])))
+        taken = []
+        for _, secret in sorted(found, reverse=True):
+            if all(secret[2] <= s[1] or s[2] <= secret[1] for s in taken):
+                taken.append(secret)
+        spans += taken
     rank = {"assign": 0, "access": 1, "hex": 2}
     return sorted(spans, key=lambda s: (s[1], rank.get(s[0], 3), s[2]))
 
@@ -134,9 +159,10 @@ def find_secrets(
     Kinds ``assign``, ``access`` and ``hex`` come from fixed patterns.  The
     others are the formats of ``labelled`` (kind, token) pairs: a token must
     be likelier under its format than as an ordinary one by ``margin`` nats a
-    character, and lie outside the fixed patterns' spans.  Offsets count code
-    points.  A null or empty text has no spans; repeated rows are scanned each
-    by itself.
+    character, and lie outside the fixed patterns' spans.  A token may be a
+    part of a longer run that follows ``=`` or ``/``; of overlapping ones the
+    one that fits best counts.  Offsets count code points.  A null or empty
+    text has no spans; repeated rows are scanned each by itself.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
     as_rows = lambda _, spans: [dict(zip(("kind", "start", "end", "score"), s, strict=True)) for s in spans]
