@@ -58,8 +58,8 @@ LABELLED_BLOCKS = [
     (5, 0.0, 2, 1.0, 40, 0.0, 1, 0, 1), (4, 0.0, 3, 1.0, 2, 0.0, 1, 0, 1), (2, 0.0, 4, 1.0, 3, 1.0, 1, 0, 1), (8, 0.0, 5, 1.0, 0, 0.0, 1, 0, 1),
     (3, 0.0, 2, 1.0, 1, 0.0, 1, 0, 1), (6, 0.0, 3, 0.9, 5, 1.0, 1, 0, 1), (5, 0.0, 2, 1.0, 2, 1.0, 1, 0, 1), (7, 0.1, 6, 1.0, 8, 0.0, 1, 0, 1),
     (4, 0.0, 5, 0.0, 3, 1.0, 1, 0, 1), (6, 0.2, 2, 1.0, 4, 0.0, 1, 0, 1), (3, 0.0, 8, 1.0, 12, 0.0, 1, 0, 1), (8, 0.0, 2, 1.0, 6, 0.0, 1, 0, 1),
-    # link lists in an article
-    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, 0), (4, 1.0, 2, 1.0, 5, 1.0, 1, 0, 0), (3, 1.0, 3, 1.0, 3, 1.0, 1, 0, 0), (6, 1.0, 4, 1.0, 7, 1.0, 1, 0, 0),
+    # an article's own lists of links, such as its sources
+    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1), (4, 1.0, 2, 1.0, 5, 1.0, 1, 0, 1), (3, 1.0, 3, 1.0, 3, 1.0, 1, 0, 1), (6, 1.0, 4, 1.0, 7, 1.0, 1, 0, 1),
     # long text of pages that mark no article
     (70, 0.0, 50, 0.0, 65, 0.0, 0, 0, 1), (40, 0.1, 2, 1.0, 55, 0.0, 0, 0, 1), (35, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1), (22, 0.2, 30, 0.0, 25, 0.0, 0, 0, 1),
     (6, 0.0, 70, 0.0, 60, 0.0, 0, 0, 1), (3, 0.0, 45, 0.0, 50, 0.0, 0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 2, 0.0, 80, 0.0, 0, 0, 1),

@@ -58,3 +58,9 @@ def test_text_after_unclosed_elements_stays(tree, before):
 
 def test_unclosed_script_takes_in_the_rest(tree):
     assert main_text(f"<article><p>{TEXT}</p><script>var a = 1;<p>{TEXT}</p></article>", tree) == TEXT
+
+
+def test_link_lists_of_an_article_stay(tree):
+    links = "<ul><li><a>Harbour atlas</a></li><li><a>Ship register</a></li><li><a>Port records of the year</a></li></ul>"
+    kept = f"{TEXT}\nHarbour atlas\nShip register\nPort records of the year"
+    assert main_text(f"<nav>{links}</nav><article><p>{TEXT}</p>{links}<nav>{links}</nav></article>", tree) == kept
