@@ -2,7 +2,8 @@
 
 An item may appear in a document with up to ``k`` edits.  Cut into ``k + 1``
 pieces, at least one piece then appears unchanged, so exact piece hits find
-every candidate place, and Myers' bit-parallel distance checks it.
+every candidate place, and Myers' bit-parallel distance checks it.  Short items must
+appear unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tabulon.llm.blocks import row_blocks
 #: Items held by a task at a time; more are handled in further scans.
 ITEM_BLOCK = 20_000
 _GAPS = re.compile(r"[\W_]+")
+#: Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 MATCHES = "doc_id bigint, item_id bigint, distance int, item_chars int"
 
@@ -59,10 +62,19 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
-def _automaton(items: dict[int, str], rate: float):
+def allowed_errors(item: str, rate: float, min_chars: int) -> int:
+    return int(len(item) * rate) if len(item) >= min_chars else 0
+
+
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins and ends where words may."""
+    return all(at in (0, len(text)) or " " in (pair := text[at - 1 : at + 1]) or bool(_UNSPACED.search(pair)) for at in (start, end))
+
+
+def _automaton(items: dict[int, str], rate: float, min_chars: int):
     found: dict[str, list[tuple[int, int]]] = {}
     for item_id, item in items.items():
-        for offset, piece in pieces(item, int(len(item) * rate)):
+        for offset, piece in pieces(item, allowed_errors(item, rate, min_chars)):
             found.setdefault(piece, []).append((item_id, offset))
     automaton = ahocorasick.Automaton()
     for piece, places in found.items():
@@ -71,23 +83,28 @@ def _automaton(items: dict[int, str], rate: float):
     return automaton
 
 
-def _matches(text: str, automaton, items: dict[int, str], rate: float) -> list[tuple[int, int]]:
+def _matches(text: str, automaton, items: dict[int, str], rate: float, min_chars: int) -> list[tuple[int, int]]:
     """``(item, distance)`` for every item within its error budget somewhere in ``text``."""
     areas: dict[int, list[list[int]]] = {}
+    short: set[int] = set()
     for end, (length, places) in automaton.iter(text):
         for item_id, offset in places:
             size = len(items[item_id])
-            errors = int(size * rate)
+            if size < min_chars:
+                if item_id not in short and _whole_words(text, end + 1 - size, end + 1):
+                    short.add(item_id)
+                continue
+            errors = allowed_errors(items[item_id], rate, min_chars)
             start = end + 1 - length - offset - errors
             area = areas.setdefault(item_id, [])
             if area and start <= area[-1][1] and start >= area[-1][0]:
                 area[-1][1] = max(area[-1][1], start + size + 2 * errors)
             else:
                 area.append([start, start + size + 2 * errors])
-    found = []
+    found = [(item_id, 0) for item_id in short]
     for item_id, area in areas.items():
         item = items[item_id]
-        errors = int(len(item) * rate)
+        errors = allowed_errors(item, rate, min_chars)
         least = errors + 1
         for a, b in area:
             part = text[max(0, a) : b]
@@ -114,7 +131,8 @@ def find_contamination(
     Texts are compared as lower-case letters and digits with single spaces
     between words.  An item of ``n`` such characters may differ by
     ``error_rate * n`` of them.  Returns ``doc_id``, ``item_id``, ``distance``
-    (the least) and ``item_chars``.  Items under ``min_chars`` characters, null
+    (the least) and ``item_chars``.  Items under ``min_chars`` characters must
+    appear unchanged and as whole words.  Items without a letter or digit, null
     texts and null item ids take no part; of several items with one id the
     longest counts, and repeated documents each get their rows.
     """
@@ -128,11 +146,11 @@ def find_contamination(
 
     def scan(wanted: dict[int, str]):
         def match(batches):
-            automaton = _automaton(wanted, error_rate)
+            automaton = _automaton(wanted, error_rate, min_chars)
             for batch in batches:
                 found = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    found += [(doc_id, item_id, least, len(wanted[item_id])) for item_id, least in _matches(normalize(text), automaton, wanted, error_rate)] if text else []
+                    found += [(doc_id, item_id, least, len(wanted[item_id])) for item_id, least in _matches(normalize(text), automaton, wanted, error_rate, min_chars)] if text else []
                 columns = list(zip(*found, strict=True)) or [[]] * 4
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["doc_id", "item_id", "distance", "item_chars"])
 
@@ -140,7 +158,7 @@ def find_contamination(
 
     found = []
     for block in row_blocks(items, "item_id", ITEM_BLOCK):
-        wanted = {r["item_id"]: text for r in block if len(text := normalize(r["text"])) >= min_chars}
+        wanted = {r["item_id"]: text for r in block if (text := normalize(r["text"]))}
         if wanted:
             found.append(scan(wanted))
     return functools.reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
