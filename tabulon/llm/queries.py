@@ -16,6 +16,7 @@ from tabulon.llm.jaccard import similar_documents
 from tabulon.llm.language import identify_language, train_language_model
 from tabulon.llm.bpe import Vocabulary, encode_documents
 from tabulon.llm.pages import extract_main_text
+from tabulon.llm.radix import remove_repeated_strings
 from tabulon.llm.repeats import remove_repeats
 from tabulon.llm.credentials import find_secrets
 from tabulon.llm.sharding import even_tree, place_documents
@@ -41,6 +42,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
 
 
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in 200-byte strings that occur elsewhere too, and a digest of the others."""
+    return remove_repeated_strings(read_table(spark, folder, "documents")).drop("kept")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 8 shards by their id, and where a ninth shard would put them."""
     placed = place_documents(read_table(spark, folder, "documents"), even_tree(8), even_tree(9))
