@@ -4,13 +4,11 @@ All suffixes of all texts are sorted by most-significant-digit passes, but only
 through ``length`` bytes: suffixes that are still equal then start with a
 repeated string, and a suffix that is alone after a pass is done with.
 
-1. The first digit of a suffix is the half of its first ``length`` bytes with
-   the least hash.  Neighbouring suffixes mostly agree on where that half
-   lies, so a stretch of them is filed as one row.
-2. The second digit is all that a stretch covers.  Where whole stretches are
-   equal, so are all their suffixes.
-3. Stretches that share the first digit only are taken apart, and their single
-   suffixes are filed under all ``length`` bytes.
+A digit is the part of these bytes, of a given size, that has the least hash.
+Neighbouring suffixes mostly agree on where it lies, so a stretch of them is
+filed as one row.  Stretches that are equal as a whole repeat all their
+suffixes; those that only share the digit go on to the next pass, whose digit
+is larger, until it takes in all ``length`` bytes.
 """
 
 from __future__ import annotations
@@ -88,29 +86,44 @@ def _ints(values: np.ndarray, kind=pa.int64()) -> pa.Array:
 STRETCHES = "key bigint, print bigint, anchor bigint, stretch bigint, start int, windows int, again boolean"
 
 
-def _stretches(length: int):
-    half = length // 2
+def _marked(runs: pa.Array, offsets: np.ndarray, extra: int) -> np.ndarray:
+    """Which bytes of the texts lie in their runs of windows, each ``extra`` bytes longer than its number of windows."""
+    texts = np.repeat(np.arange(len(runs)), pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False))
+    flat = runs.flatten()
+    starts, windows = (np.asarray(flat.field(name), dtype=np.int64) for name in ("start", "windows"))
+    edges = np.zeros(offsets[-1] + 1, dtype=np.int32)
+    np.add.at(edges, starts + offsets[texts], 1)
+    np.add.at(edges, starts + offsets[texts] + windows + extra, -1)
+    return np.cumsum(edges[:-1], dtype=np.int32) > 0
+
+
+def _stretches(length: int, digit: int):
+    """Stretches of suffixes that agree on a digit of that many bytes; only of those in ``runs``, where the rows have them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _layout(batch.column(2))
+            wanted = _marked(batch.column(3), offsets, 0) if batch.num_columns > 3 else None
             for piece in _pieces(data, length):
-                grams = piece.prints(np.arange(len(piece.sums) - half), half)
-                # The place in the low bits makes the first of equal halves the least.
-                least, width, reach = (grams & ~_PLACES) | np.arange(len(grams), dtype=np.uint64), 1, length - half + 1
+                starts = np.arange(min(len(piece.sums) - length, PIECE_BYTES - length))
+                if wanted is not None:
+                    starts = starts[wanted[starts + piece.first]]
+                texts = _text_of(starts + piece.first, offsets)
+                inside = starts + piece.first + length <= offsets[texts + 1]
+                starts, texts = starts[inside], texts[inside]
+                if not len(starts):
+                    continue
+                grams = piece.prints(np.arange(len(piece.sums) - digit), digit)
+                # The place in the low bits makes the first of equal digits the least.
+                least, width, reach = (grams & ~_PLACES) | np.arange(len(grams), dtype=np.uint64), 1, length - digit + 1
                 while width < reach:
                     step = min(width, reach - width)
                     least = np.minimum(least[: len(least) - step], least[step:])
                     width += step
-                starts = np.arange(min(len(least), PIECE_BYTES - length))
-                texts = _text_of(starts + piece.first, offsets)
-                starts = starts[starts + piece.first + length <= offsets[texts + 1]]
-                if not len(starts):
-                    continue
-                texts, places = _text_of(starts + piece.first, offsets), (least[starts] & _PLACES).astype(np.int64)
+                places = (least[starts] & _PLACES).astype(np.int64)
                 anchors = grams[places]
                 new = np.ones(len(starts), dtype=bool)
-                new[1:] = (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1])
+                new[1:] = (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1]) | (starts[1:] != starts[:-1] + 1)
                 first = np.flatnonzero(new)
                 windows = np.diff(np.append(first, len(starts)))
                 again = places[first] != places[first + windows - 1]
@@ -123,67 +136,27 @@ def _stretches(length: int):
     return find
 
 
-SUFFIXES = "key bigint, print bigint, window bigint, times int, start int, windows int"
-
-
-def _marked(runs: pa.Array, offsets: np.ndarray, extra: int) -> np.ndarray:
-    """Which bytes of the texts lie in their runs of windows, each ``extra`` bytes longer than its number of windows."""
-    texts = np.repeat(np.arange(len(runs)), pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False))
-    flat = runs.flatten()
-    starts, windows = (np.asarray(flat.field(name), dtype=np.int64) for name in ("start", "windows"))
-    edges = np.zeros(offsets[-1] + 1, dtype=np.int32)
-    np.add.at(edges, starts + offsets[texts], 1)
-    np.add.at(edges, starts + offsets[texts] + windows + extra, -1)
-    return np.cumsum(edges[:-1], dtype=np.int32) > 0
-
-
-def _suffixes(length: int):
-    """Single suffixes of the wanted stretches; those that one piece has more than once are known to repeat."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = _layout(batch.column(2))
-            wanted = _marked(batch.column(3), offsets, 0)
-            for piece in _pieces(data, length):
-                starts = np.flatnonzero(wanted[piece.first : piece.first + PIECE_BYTES - length])
-                if not len(starts):
-                    continue
-                prints, first, which, times = np.unique(piece.prints(starts, length), return_index=True, return_inverse=True, return_counts=True)
-                known = np.flatnonzero(times[which] > 1)
-                at = np.concatenate([starts[first], starts[known]]) + piece.first
-                texts = _text_of(at, offsets)
-                of = pa.array(texts)
-                unknown = np.arange(len(at)) < len(first)
-                columns = [
-                    batch.column(0).take(of),
-                    batch.column(1).take(of),
-                    pa.array(np.concatenate([prints, np.zeros(len(known), np.uint64)]).view(np.int64), mask=~unknown),
-                    _ints(np.concatenate([np.minimum(times, 2), np.full(len(known), 2)]), pa.int32()),
-                    _ints(at - offsets[texts], pa.int32()),
-                    _ints(np.ones(len(at), np.int64), pa.int32()),
-                ]
-                yield pa.record_batch(columns, names=[field.split()[0] for field in SUFFIXES.split(", ")])
-
-    return find
-
-
 def _repeated(rows: DataFrame, length: int) -> DataFrame:
     """``key``, ``print`` and ``runs``, the windows of that text that start with a repeated string."""
-    stretches = rows.select("key", "print", "text").where(F.octet_length("text") >= length).mapInArrow(_stretches(length), STRETCHES)
-    met = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor"))
-    seeds = stored(stretches.join(met, "anchor"))
-    example = F.min(F.struct("key", "print", "start", "windows")).alias("example")
-    classes = stored(seeds.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.max("again").alias("again"), example))
-    equal = stored(classes.where("n > 1").select("anchor", "stretch"))
-    whole = seeds.join(equal, ["anchor", "stretch"]).select("key", "print", "start", "windows")
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("classes"), F.min("n").alias("least"), F.max("again").alias("again"))
-    apart = classes.join(mixed.where("least = 1 and (classes > 1 or again)").select("anchor"), "anchor").select("example.*")
-    wanted = apart.groupBy("key", "print").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    single = stored(rows.join(wanted, ["key", "print"]).select("key", "print", "text", "runs").mapInArrow(_suffixes(length), SUFFIXES))
-    again = stored(single.where("window is not null").groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window"))
-    extended = single.join(again, "window").select("key", "print", "start", "windows")
-    known = single.where("window is null").select("key", "print", "start", "windows")
-    return stored(whole.unionByName(extended).unionByName(known).groupBy("key", "print").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+    run, texts = ["key", "print", "start", "windows"], rows.select("key", "print", "text").where(F.octet_length("text") >= length)
+    found, wanted = [], None
+    for digit in (length // 3, length * 7 // 8, length):
+        if wanted is None:
+            stretches = texts.mapInArrow(_stretches(length, digit), STRETCHES)
+        else:
+            stretches = stored(texts.join(wanted, ["key", "print"]).select("key", "print", "text", "runs").mapInArrow(_stretches(length, digit), STRETCHES))
+        met = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor"))
+        seeds = stretches.join(met, "anchor")
+        if digit == length:
+            found.append(seeds.select(run))
+            break
+        seeds = stored(seeds)
+        classes = stored(seeds.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct(run)).alias("example")))
+        found.append(seeds.join(stored(classes.where("n > 1").select("anchor", "stretch")), ["anchor", "stretch"]).select(run))
+        mixed = classes.groupBy("anchor").agg(F.count("*").alias("classes"), F.min("n").alias("least"), F.max("again").alias("again"))
+        apart = classes.join(mixed.where("least = 1 and (classes > 1 or again)").select("anchor"), "anchor").select("example.*")
+        wanted = stored(apart.groupBy("key", "print").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+    return stored(found[0].unionByName(found[1]).unionByName(found[2]).groupBy("key", "print").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
 
 
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
