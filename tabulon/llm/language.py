@@ -9,6 +9,7 @@ weighted mean per model over all its byte groups.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,9 @@ UNDETERMINED = "und"
 BUCKETS = 2048
 #: Rates are scaled so that common byte groups weigh about 1.
 SCALE = 100.0
-SLICE_BYTES = 1 << 19
+#: Texts are counted in blocks of so many rows, and in pieces of so many bytes.
+BLOCK_ROWS = 128
+PIECE_BYTES = 1 << 17
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -42,24 +45,27 @@ def _family(lang: str) -> str:
     return next((name for name, members in FAMILIES.items() if lang in members), lang)
 
 
-def _slices(texts: pa.Array):
-    """Slices of texts as ``(buckets of all byte groups, each text's bounds in them)``."""
+def _rates_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Scaled rates of byte groups, a row of ``BUCKETS`` for each text, for ``BLOCK_ROWS`` texts at a time.
+
+    Long texts are counted piece by piece, so memory does not grow with them.
+    """
     data = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, values = data.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[data.offset : data.offset + len(data) + 1]
     values = np.frombuffer(values, dtype=np.uint8) if values is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(data):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        text = _LOWER[values[offsets[row] : offsets[end]]]
-        text = np.concatenate([text, np.zeros(2, np.uint32)])
-        groups = (text[:-2] << 16 | text[1:-1] << 8 | text[2:]) * np.uint32(0x9E3779B1)
-        yield groups >> np.uint32(32 - BUCKETS.bit_length() + 1), offsets[row : end + 1] - offsets[row]
-        row = end
-
-
-def has_letter(text: str | None) -> bool:
-    return text is not None and any(map(str.isalpha, text))
+    for row in range(0, len(data), BLOCK_ROWS):
+        bounds = offsets[row : row + BLOCK_ROWS + 1]
+        counts = np.zeros((len(bounds) - 1) * BUCKETS)
+        for first in range(bounds[0], bounds[-1] - 2, PIECE_BYTES):
+            text = _LOWER[values[first : min(first + PIECE_BYTES + 2, bounds[-1])]]
+            groups = (text[:-2] << 16 | text[1:-1] << 8 | text[2:]) * np.uint32(0x9E3779B1)
+            places = np.arange(first, first + len(groups))
+            of = np.searchsorted(bounds, places, "right") - 1
+            whole = places + 2 < bounds[of + 1]
+            cells = of[whole] * BUCKETS + (groups[whole] >> np.uint32(32 - BUCKETS.bit_length() + 1))
+            counts += np.bincount(cells, minlength=len(counts))
+        yield counts.reshape(-1, BUCKETS) * (SCALE / np.maximum(1, np.diff(bounds) - 2))[:, None]
 
 
 @dataclass
@@ -72,9 +78,9 @@ class LanguageModel:
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def predict(self, means: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """Languages and scores from 0 to 1 for rows of model outputs."""
-        margins = means * SCALE + self.intercepts
+    def predict(self, rates: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """Languages and scores from 0 to 1 for rows of scaled rates."""
+        margins = rates @ self.weights + self.intercepts
         kin = np.exp(margins[:, : len(self.families)] - margins[:, : len(self.families)].max(axis=1, keepdims=True))
         kin /= kin.sum(axis=1, keepdims=True)
         family = kin.argmax(axis=1)
@@ -97,11 +103,7 @@ def _rates(rows: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            rates = [
-                np.bincount(buckets[a:b], minlength=BUCKETS) * (SCALE / max(1, b - a))
-                for buckets, bounds in _slices(batch.column(1))
-                for a, b in itertools.pairwise(bounds)
-            ]
+            rates = [row for block in _rates_of(batch.column(1)) for row in block]
             yield pa.record_batch([batch.column(0), pa.array(rates, pa.list_(pa.float64()))], names=["lang", "rates"])
 
     return rows.select("lang", "text").mapInArrow(count, "lang string, rates array<double>")
@@ -155,12 +157,10 @@ def identify_language(
     def predict(batches):
         for batch in batches:
             texts = batch.column(names.index(text_col))
-            means = []
-            for buckets, bounds in _slices(texts) if model.families else ():
-                parts = [np.concatenate([[0.0], np.cumsum(w[buckets])]) for w in model.weights.T]
-                means.append(np.stack([(p[bounds[1:]] - p[bounds[:-1]]) / np.maximum(1, np.diff(bounds)) for p in parts], axis=1))
-            langs, scores = model.predict(np.concatenate(means)) if means else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
-            lettered = np.array([has_letter(t) for t in texts.to_pylist()], dtype=bool)
+            found = [model.predict(block) for block in _rates_of(texts)] if model.families else []
+            langs = [lang for block, _ in found for lang in block] or [UNDETERMINED] * len(texts)
+            scores = np.concatenate([block for _, block in found]) if found else np.zeros(len(texts))
+            lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
             langs = [lang if known else UNDETERMINED for lang, known in zip(langs, lettered, strict=True)]
             added = [pa.array(langs, pa.string()), pa.array(np.where(lettered, scores, 0.0), pa.float64())]
             yield pa.record_batch([*(batch.column(i) for i in kept), *added], names=[*(names[i] for i in kept), lang_out, score_out])
