@@ -32,7 +32,7 @@ REPEATED = 2
 #: Words and chunks of text that a task remembers at a time.
 REMEMBERED = 500_000
 
-_DOUBLE_SPACE = regex.compile(r" \s")
+_DOUBLE_SPACE = re.compile(r" \s")
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,10 @@ class Reader:
         self.chunks: dict[str, tuple[str, tuple[str, ...]]] = {}
 
     def _chunk(self, chunk: str) -> tuple[str, tuple[str, ...]]:
+        """Known ids and other words of a chunk that isn't a frequent word; most are single rare words, which aren't kept."""
         words = self.split(chunk)
+        if len(words) == 1:
+            return Alphabet.OPEN, words
         found = ("".join([self.table.get(w, Alphabet.OPEN) for w in words]), tuple([w for w in words if w not in self.table]))
         if len(self.chunks) >= REMEMBERED:
             self.chunks.clear()
@@ -157,12 +160,13 @@ class Reader:
         return found
 
     def ids(self, text: str) -> str:
-        known = self.chunks.get
-        return "".join([(known(chunk) or self._chunk(chunk))[0] for chunk in split_chunks(text)])
+        frequent, known = self.table.get, self.chunks.get
+        return "".join([frequent(chunk) or (known(chunk) or self._chunk(chunk))[0] for chunk in split_chunks(text)])
 
     def others(self, text: str) -> list[str]:
-        known = self.chunks.get
-        return [word for chunk in split_chunks(text) for word in (known(chunk) or self._chunk(chunk))[1]]
+        table, known = self.table, self.chunks.get
+        rest = [chunk for chunk in split_chunks(text) if chunk not in table]
+        return [word for chunk in rest for word in (known(chunk) or self._chunk(chunk))[1]]
 
 
 def _pack(signs: str) -> bytes:
