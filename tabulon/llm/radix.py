@@ -144,7 +144,8 @@ def _repeated(rows: DataFrame, length: int) -> DataFrame:
         if wanted is None:
             stretches = texts.mapInArrow(_stretches(length, digit), STRETCHES)
         else:
-            stretches = stored(texts.join(wanted, ["key", "print"]).select("key", "print", "text", "runs").mapInArrow(_stretches(length, digit), STRETCHES))
+            left = texts.join(wanted, ["key", "print"]).select("key", "print", "text", "runs").mapInArrow(_stretches(length, digit), STRETCHES)
+            stretches = stored(left.drop("stretch") if digit == length else left)
         met = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor"))
         seeds = stretches.join(met, "anchor")
         if digit == length:
