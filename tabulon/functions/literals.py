@@ -18,6 +18,16 @@ def double_literal(v: float) -> str:
     return f"{v!r}D" if math.isfinite(v) else f"CAST('{v!r}' AS DOUBLE)"
 
 
+def text_literal(text: str) -> str:
+    """A string as SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_array(entries: list[str]) -> Column:
+    """An array of SQL expressions, built in one call however many there are."""
+    return F.expr("array(" + ", ".join(entries) + ")")
+
+
 def double_array(values: list[float]) -> Column:
     """``array<double>`` literal of ``values``, built in one expression."""
     if not values:

@@ -7,6 +7,11 @@ once, aggregates map-side and shuffles only one partial buffer per task, no
 matter how many columns or rows there are.  With grouping keys the same
 expressions run under ``groupBy``; partial aggregation keeps a hot key from
 landing on one task.
+
+Hundreds of columns would make that one expression too large to compile.
+Wide tables therefore turn each row into one array of values, and Spark
+aggregates the array's entries by their place: the code no longer grows with
+the number of columns, and tasks still send one buffer per column.
 """
 
 from __future__ import annotations
@@ -16,12 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import as_double, check_nulls_mode, col
+from tabulon.functions.columns import as_double, check_nulls_mode, col, quote
+from tabulon.functions.literals import sql_array, text_literal
 from tabulon.functions.metrics import METRIC_NAMES, metric_fields
 from tabulon.functions.vectors import checked_vectors, densify_column, slots
 from tabulon.operators.features import numeric_names
 
 PACKED = "_summary"
+#: Tables with more columns than this are aggregated by the place of a value in its row.
+WIDE = 24
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -62,6 +70,28 @@ def _summarize(
     return finish_summary(grouped.agg(_packed(columns, key_name, metrics)), by)
 
 
+def by_place(df: DataFrame, values: Column, size: int, aggregates: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """``aggregates`` of ``_x`` for each entry of the array ``values``, whose place is in ``_place``.
+
+    Without grouping columns each of the ``size`` places has a row, even if ``df`` has none.
+    """
+    rows = df.select(*[col(b) for b in by], F.posexplode(values).alias("_place", "_x"))
+    if by:
+        return rows.groupBy(*[col(b) for b in by], "_place").agg(*aggregates)
+    # One row without a value for each place; no aggregate here counts nulls.
+    places = df.sparkSession.range(size).select(F.col("id").cast("int").alias("_place"), F.lit(None).cast(rows.schema["_x"].dataType).alias("_x"))
+    return rows.unionByName(places).groupBy("_place").agg(*aggregates)
+
+
+def _wide_summary(df: DataFrame, names: list[str], nulls: str, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    values = [f"CAST({quote(n)} AS DOUBLE)" for n in names]
+    if nulls == "zero":
+        values = [f"coalesce({x}, 0.0D)" for x in values]
+    found = by_place(df, sql_array(values), len(names), metric_fields(F.col("_x"), tuple(metrics)), by)
+    keys = sql_array([text_literal(n) for n in names])
+    return found.select(*[col(b) for b in by], F.element_at(keys, F.col("_place") + 1).alias("column_name"), *metrics)
+
+
 def numeric_summary_packed(df: DataFrame, cols: Sequence[str] | None = None, nulls: str = "zero") -> Column:
     """The aggregate behind :func:`numeric_summary`, for use in streaming aggregations."""
     check_nulls_mode(nulls)
@@ -87,6 +117,8 @@ def numeric_summary(
     """
     check_nulls_mode(nulls)
     names = [n for n in numeric_names(df, cols) if n not in by]
+    if len(names) > WIDE:
+        return _wide_summary(df, names, nulls, metrics, by)
     columns = [(F.lit(name), as_double(col(name), nulls)) for name in names]
     return _summarize(df, columns, "column_name", metrics, by)
 

@@ -9,6 +9,7 @@ recomputes from the written copy instead of re-deriving different ids.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +39,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Eagerly checkpoint ``df`` to the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, output: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to ``output``, which must not exist yet, and return the written table.
+
+    Without ``output`` it goes into a new folder under the checkpoint folder.
+    """
+    spark = df.sparkSession
+    if output is None:
+        ensure_checkpoint_dir(spark)
+        output = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(output)
+    return spark.read.schema(df.schema).parquet(output)

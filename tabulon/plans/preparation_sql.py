@@ -24,3 +24,14 @@ counted AS (
   GROUP BY a.PassengerId, a.Ticket
 )
 SELECT *, survived_companions / nullif(labeled_companions, 0) AS survival_share FROM counted"""
+
+OUTLYING_PASSENGER_VALUES = """
+WITH vals AS (
+    SELECT PassengerId, Pclass, 'Age' AS column_name, Age AS value FROM passengers WHERE Age IS NOT NULL AND NOT isnan(Age)
+    UNION ALL SELECT PassengerId, Pclass, 'Fare', Fare FROM passengers WHERE Fare IS NOT NULL AND NOT isnan(Fare)),
+shares AS (SELECT Pclass, column_name, value, cume_dist() OVER (PARTITION BY Pclass, column_name ORDER BY value) AS share FROM vals),
+quartiles AS (SELECT Pclass, column_name, min(value) FILTER (share >= 0.25) AS q1, min(value) FILTER (share >= 0.75) AS q3 FROM shares GROUP BY ALL),
+bounds AS (SELECT Pclass, column_name, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM quartiles)
+SELECT v.PassengerId, v.Pclass, v.column_name, v.value, b.low, b.high
+FROM vals v JOIN bounds b ON v.Pclass IS NOT DISTINCT FROM b.Pclass AND v.column_name = b.column_name
+WHERE v.value < b.low OR v.value > b.high"""

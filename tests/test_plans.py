@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabulon.plans import manifests, manifests_sql, passengers, passengers_sql, preparation, preparation_sql, vectors, vectors_sql
+from tabulon.plans import customers, customers_sql, manifests, manifests_sql, passengers, passengers_sql, preparation, preparation_sql, vectors, vectors_sql
 from tests.sqlcheck import assert_matches, duck
 
 CASES = [
@@ -57,6 +57,8 @@ CASES = [
     (passengers.numeric_summary_by_sex, passengers_sql.NUMERIC_SUMMARY_BY_SEX),
     (preparation.impute_passengers, preparation_sql.IMPUTE_PASSENGERS),
     (preparation.ticket_group_survival, preparation_sql.TICKET_GROUP_SURVIVAL),
+    (preparation.outlying_passenger_values, preparation_sql.OUTLYING_PASSENGER_VALUES),
+    (customers.profile_customer_months, customers_sql.PROFILE_CUSTOMER_MONTHS),
     (manifests.late_manifest_lines, manifests_sql.LATE_MANIFEST_LINES),
 ]
 
