@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
+from tabulon.operators.running import greatest_share_gap
 from tabulon.operators.summary import numeric_summary, row_count
-from tabulon.plans.lineage import materialize
+from tabulon.plans.lineage import written
 from tabulon.sources.csv import infer_csv_schema, read_csv
 from tabulon.sources.manifest import classify, number_lines, quarantined, read_lines, valid_records
 from tabulon.sources.tables import read_table
@@ -155,10 +156,46 @@ def latest_manifest_records(spark: SparkSession, folder: str, output: str | None
         .agg(F.max(F.struct("received_at", "file_name", "line_no", "record")).alias("last"), F.count(F.lit(1)).alias("record_count"))
         .select("last.record.*", "last.file_name", "last.line_no", "last.received_at", "record_count")
     )
-    if output is None:
-        return materialize(latest)
-    latest.write.mode("errorifexists").parquet(output)
-    return spark.read.parquet(output)
+    return written(latest, output)
+
+
+def compare_manifests_with_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far delivered manifest records differ from the passengers on file, per column.
+
+    ``distance`` runs from 0, equal distributions, to 1.  For numbers it is the
+    greatest gap between the two shares of values at most x, for text half the
+    sum of the gaps between the shares of each value.  Nulls and NaN have no
+    part in it; the fractions of nulls stand beside it.
+    """
+    numbers, texts = ["Pclass", "Age", "SibSp", "Parch", "Fare"], ["Sex", "Embarked"]
+    blank = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
+
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        """Every value once, with its number of rows in column ``side``."""
+        kinds = [(c, "number", F.col(c).cast("double")) for c in numbers] + [(c, "text", F.col(c)) for c in texts]
+        cells = [F.struct(F.lit(c).alias("column_name"), *[(v if k == kind else b).alias(k) for k, b in blank.items()]) for c, kind, v in kinds]
+        return rows.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "text").agg(F.count("*").alias(side))
+
+    delivered = valid_records(classify(read_table(spark, folder, "manifest_lines")))
+    sides = values(read_table(spark, folder, "passengers"), "a").unionByName(values(delivered, "b"), allowMissingColumns=True)
+    counts = written(sides.groupBy("column_name", "number", "text").agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in "ab"]))
+    missing = F.col("number").isNull() & F.col("text").isNull()
+    present = ~missing & ~F.coalesce(F.isnan("number"), F.lit(False))
+    totals = counts.groupBy("column_name").agg(*[F.sum(F.when(c, F.col(s)).otherwise(0)).alias(f"{name}_{s}") for s in "ab" for name, c in (("rows", F.lit(True)), ("nulls", missing), ("n", present))])
+    recorded = counts.where(present)
+    by_number = greatest_share_gap(recorded.where("number is not null").select("column_name", "number", "a", "b"), ["column_name"], "number", "a", "b")
+    gap = F.abs(F.try_divide("a", "n_a") - F.try_divide("b", "n_b"))
+    by_text = recorded.where("text is not null").join(totals, "column_name").groupBy("column_name").agg((F.sum(gap) / 2).alias("distance"))
+    names = spark.createDataFrame([(c,) for c in numbers + texts], "column_name string")
+    compared = names.join(totals, "column_name", "left").join(by_number.unionByName(by_text), "column_name", "left")
+    return compared.select(
+        "column_name",
+        F.coalesce("n_a", F.lit(0)).alias("passengers_n"),
+        F.coalesce("n_b", F.lit(0)).alias("manifest_n"),
+        F.try_divide("nulls_a", "rows_a").cast("double").alias("passengers_null_fraction"),
+        F.try_divide("nulls_b", "rows_b").cast("double").alias("manifest_null_fraction"),
+        "distance",
+    )
 
 
 def sailing_date(file_name) -> F.Column:
