@@ -1,126 +1,80 @@
 """Distributed average ranks, the input of Spearman correlation.
 
-Ranks are computed per feature over a long table ``(row id, feature, value)``
-without ever sorting a whole feature in one task:
-
-1. count every distinct ``(feature, value)`` (partial aggregation collapses
-   repeated values before the shuffle);
-2. cut each feature's distinct values into buckets of about a million at
-   approximate quantiles (the cut points, at most ``MAX_BUCKETS`` per feature,
-   are collected once so every branch of the plan sees the same cut);
-3. inside each ``(feature, bucket)`` window, take the running count of
-   smaller values; a small table of bucket totals gives each bucket's offset;
-4. ``rank = offset + smaller values in bucket + (count + 1) / 2``, so tied
-   values share the mean of the positions they span.  Spark orders NaN above
-   every number and groups all NaNs together, so NaN ranks last, tied.
-
-Attaching ranks back to rows is a join on ``(feature, value)``.  Values that
-hold a large share of a feature's rows are broadcast (there can be at most
-``1 / hot_fraction`` of them per feature); the rest go through a shuffle join
-in which no key is hot.
+Rows ``(rid, i, v)`` are dealt over ranges of (feature, value, row id), so a
+slice stays of bounded size even if one value fills most of a feature.  Each
+task sorts its slice and ranks it in place; ranks are never joined back by
+value.  What a slice can't know is kept in a table with one row per slice and
+feature: how many values lie before it, and the ranks of its first and its
+last value, which may go on in the neighbouring slices.  Tied values share the
+mean of the positions they span.  NaN ranks above every number, tied.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
-
-from tabulon.functions.literals import double_array
-from tabulon.functions.search import count_before
-from tabulon.plans.lineage import materialize
-
-HOT_FRACTION = 1e-4
-# Distinct values of one feature ranked by one window task.
-ROWS_PER_BUCKET = 1_000_000
-# Cut points collected per feature; bounds the driver and the broadcast.
-MAX_BUCKETS = 100_000
-
 
-def _buckets_for(distinct: int, buckets: int | None) -> int:
-    if buckets is not None:
-        return max(1, buckets)
-    return min(MAX_BUCKETS, max(1, math.ceil(distinct / ROWS_PER_BUCKET)))
-
-
-def value_ranks(long: DataFrame, buckets: int | None = None, hot_fraction: float = HOT_FRACTION) -> DataFrame:
-    """``(i, v, c, rank, hot)``: the average rank of every distinct value ``v`` of feature ``i``.
-
-    ``long`` has columns ``i`` (int) and ``v`` (double).  ``c`` is the number
-    of rows holding the value; ``hot`` marks values with at least
-    ``hot_fraction`` of their feature's rows.  Each feature's distinct values
-    are cut into ``ceil(distinct / ROWS_PER_BUCKET)`` buckets (or ``buckets``).
+from tabulon.plans.lineage import written
+
+PLACED = "slice int, rid bigint, i int, v double, start bigint, ties bigint, edge int"
+#: Whether a value is the first or the last one of its feature in the slice.
+FIRST, LAST = 1, 2
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort one slice; each row's number of smaller values and of equal ones in it."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    i, v = table["i"].to_numpy(), table["v"].to_numpy()
+    order = np.lexsort((v, i))
+    i, v = i[order], v[order]
+    same = (i[1:] == i[:-1]) & ((v[1:] == v[:-1]) | (np.isnan(v[1:]) & np.isnan(v[:-1])))
+    first = np.flatnonzero(np.concatenate([[True], ~same]))
+    ties = np.diff(np.append(first, len(i)))
+    begin, end = np.searchsorted(i, i[first], "left"), np.searchsorted(i, i[first], "right")
+    edge = np.where(first == begin, FIRST, np.where(first + ties == end, LAST, 0))
+    columns = {
+        "slice": np.full(len(i), TaskContext.get().partitionId(), np.int32),
+        "rid": table["rid"].to_numpy()[order],
+        "i": i,
+        "v": v,
+        "start": np.repeat(first - begin, ties),
+        "ties": np.repeat(ties, ties),
+        "edge": np.repeat(edge, ties).astype(np.int32),
+    }
+    yield from pa.table(columns).to_batches(max_chunksize=1 << 16)
+
+
+def average_ranks(long: DataFrame, slices: int | None = None) -> DataFrame:
+    """``(rid, i, rank)`` for every row of ``long = (rid, i, v)``, ranked within feature ``i``.
+
+    ``slices`` sets the number of ranges, by default that of Spark's shuffles.
     """
-    spark = long.sparkSession
-    # The distinct-value counts feed every later step; checkpointing them
-    # computes the aggregation once.
-    counts = materialize(long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c")))
-    sizes = counts.groupBy("i").agg(F.count(F.lit(1)).alias("distinct"), F.sum("c").alias("n")).collect()
-    plan = {int(r["i"]): (_buckets_for(int(r["distinct"]), buckets), int(r["n"])) for r in sizes}
-    sketches = [
-        F.percentile_approx(
-            F.when((F.col("i") == k) & ~F.isnan("v"), F.col("v")),
-            double_array([q / p for q in range(1, p)]),
-            F.lit(max(10_000, 10 * p)),
-        ).alias(f"q{k}")
-        for k, (p, _) in plan.items()
-        if p > 1
-    ]
-    cut_points = counts.agg(*sketches).first().asDict() if sketches else {}
-    cut_schema = StructType(
-        [
-            StructField("i", IntegerType(), False),
-            StructField("bounds", ArrayType(DoubleType()), False),
-            StructField("n", LongType(), False),
-        ]
-    )
-    cuts = spark.createDataFrame(
-        [(k, sorted(set(cut_points.get(f"q{k}") or [])), n) for k, (_, n) in plan.items()], cut_schema
-    )
-    bucketed = (
-        counts.join(F.broadcast(cuts), "i")
-        .withColumn("b", count_before("bounds", "v", "<=", MAX_BUCKETS) if sketches else F.lit(0))
-        .withColumn("hot", F.col("c") >= F.col("n") * F.lit(hot_fraction))
-        .drop("bounds", "n")
-    )
-    in_bucket = Window.partitionBy("i", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("before", F.coalesce(F.sum("c").over(in_bucket), F.lit(0)))
-    earlier = Window.partitionBy("i").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy("i", "b")
-        .agg(F.sum("c").alias("t"))
-        .withColumn("offset", F.coalesce(F.sum("t").over(earlier), F.lit(0)))
-        .drop("t")
-    )
-    return within.join(F.broadcast(offsets), ["i", "b"]).select(
-        "i",
-        "v",
-        "c",
-        (F.col("offset") + F.col("before") + (F.col("c") + F.lit(1)) / F.lit(2.0)).alias("rank"),
-        "hot",
-    )
-
-
-def attach_ranks(long: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``(rid, i, rank)`` for every row of ``long = (rid, i, v)``.
-
-    Hot values come from a broadcast table whose size is bounded by
-    ``features / HOT_FRACTION`` rows; the remaining values are joined with a
-    shuffle in which every key holds less than ``HOT_FRACTION`` of the rows.
-    """
-    hot = ranks.where("hot").select("i", "v", "rank")
-    cold = ranks.where(~F.col("hot")).select("i", "v", "rank")
-    probed = long.join(F.broadcast(hot), ["i", "v"], "left")
-    hits = probed.where(F.col("rank").isNotNull()).select("rid", "i", "rank")
-    misses = probed.where(F.col("rank").isNull()).drop("rank").join(cold, ["i", "v"]).select("rid", "i", "rank")
-    return hits.unionByName(misses)
-
-
-def rank_arrays(long: DataFrame, buckets: int | None = None, hot_fraction: float = HOT_FRACTION) -> DataFrame:
+    rows = long.select(F.col("rid").cast("bigint").alias("rid"), F.col("i").cast("int").alias("i"), F.col("v").cast("double").alias("v"))
+    dealt = rows.repartitionByRange(*([slices] if slices else []), "i", "v", "rid")
+    placed = written(dealt.mapInArrow(_place, PLACED))
+    earlier = Window.partitionBy("i").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("slice", "i").agg(F.count("*").alias("n")).select("slice", "i", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    edges = placed.where("edge > 0").groupBy("slice", "i", "edge").agg(*[F.min(c).alias(c) for c in ("v", "start", "ties")])
+    tied = Window.partitionBy("i", "v")
+    rank = F.min(F.col("before") + F.col("start")).over(tied) + (F.sum("ties").over(tied) + 1) / 2
+    ranked_edges = edges.join(before, ["slice", "i"]).select("slice", "i", "before", "edge", rank.alias("rank"))
+    ends = [F.max(F.when(F.col("edge") == e, F.col("rank"))).alias(name) for e, name in ((FIRST, "first_rank"), (LAST, "last_rank"))]
+    known = written(ranked_edges.groupBy("slice", "i", "before").agg(*ends))
+    within = F.col("before") + F.col("start") + (F.col("ties") + 1) / 2
+    rank = F.when(F.col("edge") == FIRST, F.col("first_rank")).when(F.col("edge") == LAST, F.col("last_rank")).otherwise(within)
+    return placed.join(known, ["slice", "i"]).select("rid", "i", rank.alias("rank"))
+
+
+def rank_arrays(long: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per ``rid`` with ``ranks``, its features' average ranks in feature order."""
-    ranked = attach_ranks(long, value_ranks(long, buckets, hot_fraction))
-    return ranked.groupBy("rid").agg(
+    return average_ranks(long, slices).groupBy("rid").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("i", "rank"))), lambda s: s["rank"]).alias("ranks")
     )

@@ -100,8 +100,8 @@ def brute_average_ranks(column):
     return ranks
 
 
-@pytest.mark.parametrize("hot_fraction", [1e-4, 0.05, 1.0])
-def test_distributed_ranks_match_brute_force(spark, hot_fraction):
+@pytest.mark.parametrize("slices", [None, 1, 7, 60])
+def test_distributed_ranks_match_brute_force(spark, slices):
     rng = random.Random(7)
     n = 400
     # Heavy ties (a value holding a third of the rows), NaNs, negatives and zeros.
@@ -113,8 +113,8 @@ def test_distributed_ranks_match_brute_force(spark, hot_fraction):
     rows = [(k, [columns[c][k] for c in range(3)]) for k in range(n)]
     df = spark.createDataFrame(rows, "rid long, xs array<double>")
     long = df.select("rid", F.posexplode("xs").alias("i", "v"))
-    # 1e-4 sends every value through the broadcast, 1.0 none, 0.05 a mix.
-    got = {r.rid: r.ranks for r in rank_arrays(long, buckets=5, hot_fraction=hot_fraction).collect()}
+    # With many slices, one value fills several of them.
+    got = {r.rid: r.ranks for r in rank_arrays(long, slices).collect()}
     for c in range(3):
         expected = brute_average_ranks(columns[c])
         for k in range(n):

@@ -62,11 +62,11 @@ def test_chi_square_agrees_with_ml(spark):
         assert close(r.p_value, t.pValue, abs_=1e-10)
 
 
-def test_no_window_over_the_whole_data(spark):
+def test_ranks_are_not_joined_by_value(spark):
     df = clean_frame(spark)
     long = df.select(F.col("id").alias("rid"), F.posexplode(F.array("a", "b")).alias("i", "v"))
     plan = rank_arrays(long)._jdf.queryExecution().executedPlan().toString()
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows
-    for line in windows:
-        assert "], [" in line and not line.rstrip().endswith("[]"), line
+    joins = [line for line in plan.splitlines() if "Join [" in line]
+    assert joins
+    for line in joins:
+        assert "slice#" in line and "v#" not in line, line
