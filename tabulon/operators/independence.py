@@ -48,8 +48,8 @@ def long_from_vector(df: DataFrame, features: str, label: str) -> DataFrame:
     return df.select(F.posexplode(values).alias("feature_index", "value"), _checked_label(label).alias("label"))
 
 
-def long_from_columns(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """``(feature_index, value, label)`` from named columns.
+def long_from_columns(df: DataFrame, features: Sequence[str], label: str, count: str | None = None) -> DataFrame:
+    """``(feature_index, value, label)`` from named columns, and ``rows`` if ``count`` says how many a row stands for.
 
     Values that all fit a double are compared as doubles, others as exact
     strings; -0.0 is 0.0 either way.  A null is a category of its own.
@@ -62,12 +62,14 @@ def long_from_columns(df: DataFrame, features: Sequence[str], label: str) -> Dat
         return (col(name) + F.lit(0.0) if isinstance(data_type, (FloatType, DoubleType)) else col(name)).cast(value_type)
 
     entries = [F.struct(F.lit(k).alias("feature_index"), value(n, t).alias("value")) for k, (n, t) in enumerate(zip(names, types, strict=True))]
-    return df.select(F.inline(F.array(*entries)), _checked_label(label).alias("label"))
+    counted = [col(count).alias("rows")] if count else []
+    return df.select(F.inline(F.array(*entries)), _checked_label(label).alias("label"), *counted)
 
 
 def contingency_counts(long: DataFrame) -> DataFrame:
     """Observed count of each ``(feature_index, value, label)`` that occurs."""
-    return long.groupBy("feature_index", "value", "label").agg(F.count(F.lit(1)).alias("count"))
+    rows = F.sum("rows") if "rows" in long.columns else F.count(F.lit(1))
+    return long.groupBy("feature_index", "value", "label").agg(rows.alias("count"))
 
 
 def chi_square_from_long(long: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
@@ -125,16 +127,18 @@ def chi_square_test(
     features: str | Sequence[str],
     label: str = "label",
     max_categories: int = MAX_CATEGORIES,
+    count: str | None = None,
 ) -> DataFrame:
     """Test each feature against ``label`` for independence.
 
     ``features`` is a vector or array column (slots are the features) or a
-    list of column names, in which case a ``feature`` column carries the name.
+    list of column names, in which case a ``feature`` column carries the name
+    and ``count`` may name a column with the number of rows that each stands for.
     """
     if isinstance(features, str):
         return chi_square_from_long(long_from_vector(df, features, label), max_categories)
     names = list(features)
-    result = chi_square_from_long(long_from_columns(df, names, label), max_categories)
+    result = chi_square_from_long(long_from_columns(df, names, label, count), max_categories)
     label_names = F.array(*[F.lit(n) for n in names])
     return result.select(
         "feature_index",

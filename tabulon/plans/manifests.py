@@ -16,6 +16,7 @@ Two readings are offered:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tabulon.operators.running import greatest_share_gap
 from tabulon.operators.summary import numeric_summary, row_count
 from tabulon.plans.lineage import written
 from tabulon.sources.csv import infer_csv_schema, read_csv
-from tabulon.sources.manifest import classify, number_lines, quarantined, read_lines, valid_records
+from tabulon.sources.manifest import PASSENGER_COLUMNS, classify, number_lines, quarantined, read_lines, valid_records
 from tabulon.sources.tables import read_table
 
 # ------------------------------------------------------- inferred reading
@@ -98,20 +99,39 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_manifest_typed(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Load the files under the declared schema; write ``typed`` and ``quarantine``.
-
-    ``output/typed`` holds one row per valid record with its file name and
-    line number; ``output/quarantine`` holds every other record line with the
-    reason.  ``output`` must not exist yet: nothing is replaced, and a rerun
-    over the same files into a new folder gives the same tables (line numbers
-    come from the files, not from the run).  Returns the two tables as written.
+    """Load the files under the declared schema, and write valid and quarantined records in one pass.
+
+    ``output`` gets one table partitioned by ``outcome``: ``typed`` rows are
+    valid records with their file name and line number, ``quarantine`` rows
+    all other record lines with the reason.  Nothing is replaced, so
+    ``output`` must not hold files yet; a run that failed before it was
+    committed left none and can be repeated.  The same files give the same
+    tables (line numbers come from the files, not from the run).  Returns the
+    two tables as written.
     """
-    # Two reads of the files rather than caching every line: the files are
-    # splittable and the line numbers come out the same on every read.
-    classified = classified_lines(spark, folder)
-    valid_records(classified).write.mode("errorifexists").parquet(f"{output}/typed")
-    quarantined(classified).write.mode("errorifexists").parquet(f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")
+    if _has_files(spark, output):
+        raise FileExistsError(f"{output} already holds files")
+    records = classified_lines(spark, folder).where("line_no > 1 and line != ''")
+    valid = F.col("kind") == "valid"
+    rows = records.select(
+        "file_name",
+        "line_no",
+        *[F.when(valid, F.col("record")[c]).alias(c) for c in PASSENGER_COLUMNS],
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(~valid, F.col("kind")).alias("reason"),
+        F.when(valid, "typed").otherwise("quarantine").alias("outcome"),
+    )
+    rows.write.mode("append").partitionBy("outcome").parquet(output)
+    table = spark.read.schema(rows.schema).parquet(output)
+    typed = table.where("outcome = 'typed'").select("file_name", "line_no", *PASSENGER_COLUMNS)
+    return typed, table.where("outcome = 'quarantine'").select("file_name", "line_no", "line", "reason")
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    try:
+        return bool(spark.read.format("binaryFile").load(folder).inputFiles())
+    except AnalysisException:
+        return False
 
 
 def quarantine_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:

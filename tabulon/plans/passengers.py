@@ -15,6 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tabulon.functions.metrics import METRIC_NAMES
 from tabulon.operators import summary
@@ -169,12 +170,13 @@ def numeric_summary_by_sex(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_passenger_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids on two or more rows, with the number of distinct versions among them.
 
-    Rows are first collapsed to distinct versions (grouping treats nulls as
-    equal and all NaNs as one value); partial aggregation merges exact copies
-    map-side, so even a heavily repeated row shuffles once per task.
+    Rows travel as a hash of their values, in which nulls are equal, and so are
+    all NaNs and both zeros; exact copies are counted before the shuffle.
     """
     df = passengers(spark, folder)
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    values = [F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, DoubleType) else F.col(f.name) for f in df.schema]
+    version = F.xxhash64(*values, *[F.col(c).isNull() for c in df.columns])
+    versions = df.groupBy("PassengerId", version.alias("version")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("PassengerId")
         .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("versions"))
@@ -231,6 +233,17 @@ def labeled_passengers(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_join(passengers(spark, folder), clear_outcomes(outcomes(spark, folder)), "PassengerId")
 
 
+def labeled_counts(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """How many labeled passenger rows have each combination of ``columns`` and ``Survived``, in ``rows``.
+
+    Rows are counted by id and values before they meet their outcome, so an id
+    with many rows is a few counts by then, and no id is hot in the join.
+    """
+    counted = passengers(spark, folder).groupBy("PassengerId", *columns).agg(F.count(F.lit(1)).alias("rows"))
+    joined = counted.join(clear_outcomes(outcomes(spark, folder)), "PassengerId")
+    return joined.groupBy(*columns, "Survived").agg(F.sum("rows").alias("rows"))
+
+
 def labeled_passenger_features(spark: SparkSession, folder: str) -> DataFrame:
     """``PassengerId, label, features``: the table behind the survival statistics."""
     df = labeled_passengers(spark, folder)
@@ -266,7 +279,7 @@ def gender_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def survival_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Survivor share per stored value of Sex, Pclass and Embarked (null as a value)."""
-    df = labeled_passengers(spark, folder)
+    df = labeled_counts(spark, folder, ["Sex", "Pclass", "Embarked"])
     pairs = F.array(
         *[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
@@ -274,9 +287,9 @@ def survival_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     return (
-        df.select(F.inline(pairs), "Survived")
+        df.select(F.inline(pairs), "Survived", "rows")
         .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("Survived").cast("long")).alias("survived"))
+        .agg(F.sum("rows").alias("rows"), F.sum(F.col("Survived") * F.col("rows")).alias("survived"))
         .withColumn("rate", (F.col("survived") / F.col("rows")).cast("double"))
     )
 
@@ -299,12 +312,12 @@ def label_correlation_passengers(spark: SparkSession, folder: str) -> DataFrame:
 
 def chi_square_passenger_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square test of Pclass, SibSp and Parch against survival."""
-    return chi_square_test(labeled_passengers(spark, folder), COUNT_FEATURES, "Survived")
+    return chi_square_test(labeled_counts(spark, folder, COUNT_FEATURES), COUNT_FEATURES, "Survived", count="rows")
 
 
 def chi_square_passenger_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square test of Sex and Embarked (exact stored strings, null a category) against survival."""
-    return chi_square_test(labeled_passengers(spark, folder), TEXT_FEATURES, "Survived")
+    return chi_square_test(labeled_counts(spark, folder, TEXT_FEATURES), TEXT_FEATURES, "Survived", count="rows")
 
 
 # ------------------------------------------------------------ correlations

@@ -113,6 +113,20 @@ def _has_bad_number(fields: Column, record: Column) -> Column:
     return F.exists(F.array(*[(fields[c] != "") & record[c].isNull() for c in PASSENGER_COLUMNS]), lambda bad: F.coalesce(bad, F.lit(False)))
 
 
+def _judged(text: Column) -> Column:
+    """The typed ``record`` of a line and whether it has a ``bad`` number.
+
+    Each step works on the one element of an array, so that Spark parses a
+    line once, however often later filters and columns refer to the result.
+    """
+
+    def judge(fields: Column) -> Column:
+        return F.transform(F.array(_typed(fields)), lambda record: F.struct(record.alias("record"), _has_bad_number(fields, record).alias("bad")))[0]
+
+    parsed = F.from_csv(text, _TEXT_SCHEMA.simpleString(), _PARSE_OPTIONS)
+    return F.transform(F.array(parsed), judge)[0]
+
+
 def classify(numbered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Tag each numbered line as ``header``, ``blank``, ``valid`` or a quarantine reason.
 
@@ -121,16 +135,15 @@ def classify(numbered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     record is kept in ``record``; ``keep`` passes extra columns through.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    parsed = F.from_csv(text, _TEXT_SCHEMA.simpleString(), _PARSE_OPTIONS)
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("line") == "", F.lit("blank"))
         .when(field_count(F.col("line")) != len(PASSENGER_COLUMNS), F.lit(FIELD_COUNT))
-        .when(_has_bad_number(F.col("fields"), F.col("record")), F.lit(BAD_NUMBER))
+        .when(F.col("judged.bad"), F.lit(BAD_NUMBER))
         .otherwise(F.lit("valid"))
     )
-    split = numbered.select("file_name", "line_no", text.alias("line"), parsed.alias("fields"), *keep)
-    return split.withColumn("record", _typed(F.col("fields"))).withColumn("kind", kind).drop("fields")
+    judged = numbered.select("file_name", "line_no", text.alias("line"), _judged(text).alias("judged"), *keep)
+    return judged.select("file_name", "line_no", "line", *keep, F.col("judged.record").alias("record"), kind.alias("kind"))
 
 
 def valid_records(classified: DataFrame) -> DataFrame:
@@ -155,8 +168,7 @@ def parse_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     valid records needs no line numbers.  ``keep`` passes extra columns through.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    parsed = F.from_csv(text, _TEXT_SCHEMA.simpleString(), _PARSE_OPTIONS)
     kept = ["file_name", *(keep or [])]
-    staged = lines.select(*kept, parsed.alias("fields"), field_count(text).alias("field_count")).withColumn("record", _typed(F.col("fields")))
-    valid = (F.col("field_count") == len(PASSENGER_COLUMNS)) & ~_has_bad_number(F.col("fields"), F.col("record"))
-    return staged.where(valid).select(*kept, *[F.col("record")[c].alias(c) for c in PASSENGER_COLUMNS])
+    judged = lines.select(*kept, _judged(text).alias("judged"), field_count(text).alias("field_count"))
+    valid = (F.col("field_count") == len(PASSENGER_COLUMNS)) & ~F.col("judged.bad")
+    return judged.where(valid).select(*kept, *[F.col("judged.record")[c].alias(c) for c in PASSENGER_COLUMNS])
