@@ -67,15 +67,15 @@ def densify_features(df: DataFrame, name: str = "features", output: str | None =
 
 
 def labeled_features(
-    df: DataFrame, label: str, cols: Sequence[str] | None = None
+    df: DataFrame, label: str, cols: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The ``(label, features)`` table that the independence test consumes.
 
     ``label`` is cast to double; ``features`` holds the numeric columns other
-    than the label, nulls as 0.0.
+    than the label, nulls as 0.0.  Columns named in ``keep`` go in front.
     """
-    names = [n for n in numeric_names(df, cols) if n != label]
-    return df.select(col(label).cast("double").alias("label"), feature_array(df, names))
+    names = [n for n in numeric_names(df, cols) if n != label and n not in keep]
+    return df.select(*[col(k) for k in keep], col(label).cast("double").alias("label"), feature_array(df, names))
 
 
 def null_rows(df: DataFrame, name: str) -> DataFrame:

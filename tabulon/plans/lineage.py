@@ -41,14 +41,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder under the checkpoint folder that doesn't exist yet."""
+    ensure_checkpoint_dir(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, output: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``output``, which must not exist yet, and return the written table.
 
     Without ``output`` it goes into a new folder under the checkpoint folder.
     """
-    spark = df.sparkSession
-    if output is None:
-        ensure_checkpoint_dir(spark)
-        output = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    output = output or new_folder(df.sparkSession)
     df.write.mode("errorifexists").parquet(output)
-    return spark.read.schema(df.schema).parquet(output)
+    return df.sparkSession.read.schema(df.schema).parquet(output)

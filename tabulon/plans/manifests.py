@@ -19,14 +19,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tabulon.operators.nulls import null_profile
+from tabulon.operators.partials import partial_profiles, running_profiles
 from tabulon.operators.profile import profile_table
 from tabulon.operators.running import greatest_share_gap
 from tabulon.operators.summary import numeric_summary, row_count
-from tabulon.plans.lineage import written
+from tabulon.plans.lineage import new_folder, written
 from tabulon.sources.csv import infer_csv_schema, read_csv
-from tabulon.sources.manifest import PASSENGER_COLUMNS, classify, number_lines, quarantined, read_lines, valid_records
+from tabulon.sources.manifest import PASSENGER_COLUMNS, PASSENGER_SCHEMA, classify, number_lines, quarantined, read_lines, valid_records
 from tabulon.sources.tables import read_table
 
 # ------------------------------------------------------- inferred reading
@@ -218,6 +220,36 @@ def compare_manifests_with_passengers(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def add_delivered_profiles(lines: DataFrame, store: str) -> DataFrame:
+    """Append the statistics of files that ``store`` lacks, and return all stored ones.
+
+    ``lines`` has ``file_name, line_no, line, received_at``.  Only lines of new
+    files are parsed; what is stored never changes.
+    """
+    spark = lines.sparkSession
+    if _has_files(spark, store):
+        lines = lines.join(spark.read.parquet(store).select("file_name").distinct(), "file_name", "left_anti")
+    names = F.array(*[F.lit(c) for c in PASSENGER_COLUMNS])
+    files = lines.groupBy("file_name").agg(F.min("received_at").alias("first_received")).select("*", F.explode(names).alias("column_name"))
+    found = partial_profiles(valid_records(classify(lines)).drop("line_no"), "file_name")
+    files.join(found, ["file_name", "column_name"], "left").fillna(0, ["records", "null_count"]).write.mode("append").parquet(store)
+    return spark.read.parquet(store)
+
+
+def manifest_profile_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The profile of all deliveries after each file, in order of arrival.
+
+    Each file's statistics are kept in ``store``, by default a new folder
+    under the session's checkpoint folder; with an earlier run's store, only
+    files that came since are read.
+    """
+    stored = add_delivered_profiles(read_table(spark, folder, "manifest_lines"), store or new_folder(spark))
+    numeric = [f.name for f in PASSENGER_SCHEMA.fields if isinstance(f.dataType, NumericType)]
+    history = running_profiles(stored, ["first_received", "file_name"], numeric)
+    named = [F.col("part_number").alias("file_number"), F.col("records").alias("file_records")]
+    return history.select("file_name", "column_name", *named, *history.columns[history.columns.index("total_count") :])
+
+
 def sailing_date(file_name) -> F.Column:
     """The sailing day encoded as ``manifest_YYYYMMDD_...`` in a file name."""
     return F.to_date(F.regexp_extract(file_name, r"manifest_(\d{8})", 1), "yyyyMMdd")

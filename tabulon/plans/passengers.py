@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 from tabulon.functions.metrics import METRIC_NAMES
 from tabulon.operators import summary
 from tabulon.operators.correlation import _pearson_cells, correlation_matrices, pearson_matrix, spearman_matrix
-from tabulon.operators.features import assemble_features, null_rows, numeric_to_double, select_numeric
+from tabulon.operators.features import assemble_features, labeled_features, null_rows, numeric_to_double, select_numeric
 from tabulon.operators.independence import chi_square_test
 from tabulon.operators.joins import lookup_join
 from tabulon.operators.nulls import null_profile
@@ -246,10 +246,7 @@ def labeled_counts(spark: SparkSession, folder: str, columns: list[str]) -> Data
 
 def labeled_passenger_features(spark: SparkSession, folder: str) -> DataFrame:
     """``PassengerId, label, features``: the table behind the survival statistics."""
-    df = labeled_passengers(spark, folder)
-    return assemble_features(df, MEASURES).select(
-        "PassengerId", F.col("Survived").cast("double").alias("label"), "features"
-    )
+    return labeled_features(labeled_passengers(spark, folder), "Survived", MEASURES, keep=["PassengerId"])
 
 
 def gender_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
