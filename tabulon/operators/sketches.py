@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType
+from pyspark.sql.types import ByteType, IntegerType, LongType, NumericType, ShortType, StringType
 
 from tabulon.functions.columns import col
 
@@ -20,7 +20,7 @@ def _sketch_input(df: DataFrame, name: str):
     """The column in a type the HLL sketch accepts, with equal values kept equal.
 
     Integers and strings go in as they are.  Other values are hashed through
-    their string form, after mapping -0.0 to 0.0 and every NaN to one NaN.
+    their string form, numbers after mapping -0.0 to 0.0 and every NaN to one NaN.
     """
     c = col(name)
     data_type = df.schema[name].dataType
@@ -28,6 +28,8 @@ def _sketch_input(df: DataFrame, name: str):
         return c.cast("int")
     if isinstance(data_type, (LongType, StringType)):
         return c
+    if not isinstance(data_type, NumericType):
+        return c.cast("string")
     x = c.cast("double")
     return F.when(x == 0, F.lit(0.0)).when(F.isnan(x), F.lit(float("nan"))).otherwise(x).cast("string")
 

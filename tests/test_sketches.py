@@ -42,3 +42,8 @@ def test_quantiles_of_empty_column_are_null(spark):
     df = spark.createDataFrame([(None,), (NAN,)], "x double")
     assert all(r.value is None for r in approx_quantiles(df, ["x"]).collect())
     assert approx_quantiles(df.where(F.lit(False)), ["x"]).count() == 3
+
+
+def test_distinct_dates_and_flags(spark):
+    df = spark.sql("SELECT date'2026-01-01' + CAST(id % 5 AS INT) AS day, id % 2 = 0 AS even FROM range(50)")
+    assert {tuple(r) for r in approx_distinct(df).collect()} == {("day", 5), ("even", 2)}
