@@ -29,6 +29,7 @@ class Automaton:
         self._bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
         self.totals = [sum(c.values()) for c in self.counts]
+        self._usual = self._usual_targets()
 
     def _add(self, text: Sequence[str]) -> None:
         state = 0
@@ -83,11 +84,27 @@ class Automaton:
                 kept.append(state)
                 edges.extend((state, s) for s in sorted(self.next[state]))
 
+    def _usual_targets(self) -> dict[str, int]:
+        """Where each symbol leads most often, over all states that can be reached."""
+        seen, open_states, edges = {0}, [0], {}
+        while open_states:
+            state = open_states.pop()
+            for symbol, child in self.next[state].items():
+                edges[symbol] = max(edges.get(symbol, (0, 0)), (self.counts[state][symbol], child))
+                if child not in seen:
+                    seen.add(child)
+                    open_states.append(child)
+        return {symbol: child for symbol, (_, child) in edges.items()}
+
     def log_likelihood(self, text: Sequence[str]) -> float:
-        """Mean natural log probability per symbol, the end included; a symbol unseen in a state leaves it unchanged."""
+        """Mean natural log probability per symbol, the end included.
+
+        After a symbol that is unseen in its state, reading goes on where the
+        symbol usually leads; one that is unseen everywhere changes nothing.
+        """
         total, state = 0.0, 0
         for symbol in (*text, END):
             n = self.counts[state].get(symbol, 0)
             total += math.log(n / self.totals[state]) if n else math.log(UNSEEN)
-            state = self.next[state].get(symbol, state)
+            state = self.next[state].get(symbol, self._usual.get(symbol, state))
         return total / (len(text) + 1)
