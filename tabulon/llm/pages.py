@@ -2,14 +2,16 @@
 
 A page becomes a flat list of text blocks.  A block is judged by its own word
 count and link density, those of the blocks before and after it, and by
-whether it lies in an article or in a marked side part of the page.  An
-article ends the mark that the name of a part around it gave.  Spark trains the tree on a small labelled table of such blocks.
+whether it lies in an article or in a marked side part of the page.  On pages
+that mark no article, link density decides.  An article ends the mark that the
+name of a part around it gave.  Spark trains the tree on a small labelled table of such blocks.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -41,14 +43,16 @@ ASIDE_ARTICLES = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisements?|comment
 
 _REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|$)|<({UNREAD_TO_END})(?=[\s/>]){_REST}>.*?(?:</\1\s*>|$)|<(?:svg|math)(?=[\s/>]){_REST}(?<=/)>|<({UNREAD})(?=[\s/>]){_REST}>.*?</\2\s*>"""
+    rf"""<!--.*?(?:-->|$)|<({UNREAD_TO_END})(?=[\s/>]){_REST}>.*?(?:</\1\s*>|$)|<(?:svg|math)(?=[\s/>]){_REST}(?<=/)>"""
     rf"""|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>{_REST})(?:>|$)|<[!?/][^>]*(?:>|$)""",
     re.DOTALL | re.IGNORECASE,
 )
+_UNREAD_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNREAD.split("|")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "article", "aside"]
-#: The training table: features of made-up blocks in the order of FEATURES, then 1 for main text.
+#: The training table: features of made-up blocks in the order of FEATURES, then 1 for main text.  ``article`` is 1 within an
+#: article, 0 beside one, and 2 on a page that marks none.
 LABELLED_BLOCKS = [
     # paragraphs, headings and short lines of an article
     (80, 0.0, 60, 0.0, 45, 0.0, 1, 0, 1), (45, 0.1, 80, 0.0, 1, 0.0, 1, 0, 1), (1, 0.0, 45, 0.1, 30, 0.0, 1, 0, 1), (7, 0.0, 1, 1.0, 80, 0.0, 1, 0, 1),
@@ -60,13 +64,30 @@ LABELLED_BLOCKS = [
     (4, 0.0, 5, 0.0, 3, 1.0, 1, 0, 1), (6, 0.2, 2, 1.0, 4, 0.0, 1, 0, 1), (3, 0.0, 8, 1.0, 12, 0.0, 1, 0, 1), (8, 0.0, 2, 1.0, 6, 0.0, 1, 0, 1),
     # an article's own lists of links, such as its sources
     (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1), (4, 1.0, 2, 1.0, 5, 1.0, 1, 0, 1), (3, 1.0, 3, 1.0, 3, 1.0, 1, 0, 1), (6, 1.0, 4, 1.0, 7, 1.0, 1, 0, 1),
-    # long text of pages that mark no article
+    # long text beside an article
     (70, 0.0, 50, 0.0, 65, 0.0, 0, 0, 1), (40, 0.1, 2, 1.0, 55, 0.0, 0, 0, 1), (35, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1), (22, 0.2, 30, 0.0, 25, 0.0, 0, 0, 1),
     (6, 0.0, 70, 0.0, 60, 0.0, 0, 0, 1), (3, 0.0, 45, 0.0, 50, 0.0, 0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 2, 0.0, 80, 0.0, 0, 0, 1),
-    # menus, notes and stray lines of such pages
+    # menus, notes and stray lines beside an article
     (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0), (5, 0.8, 60, 0.0, 4, 1.0, 0, 0, 0), (20, 0.9, 18, 0.9, 25, 1.0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 5, 0.0, 0, 0, 0), (3, 0.0, 4, 0.0, 2, 0.5, 0, 0, 0), (8, 0.0, 5, 1.0, 0, 0.0, 0, 0, 0),
+    # pages that mark no article: paragraphs, poems, lists, headings and single lines
+    (80, 0.0, 60, 0.0, 45, 0.0, 2, 0, 1), (45, 0.1, 3, 1.0, 30, 0.0, 2, 0, 1), (7, 0.0, 6, 0.0, 8, 0.0, 2, 0, 1), (5, 0.0, 7, 0.0, 6, 0.0, 2, 0, 1),
+    (3, 0.0, 2, 0.0, 4, 0.0, 2, 0, 1), (2, 0.0, 3, 0.0, 2, 0.0, 2, 0, 1), (8, 0.0, 3, 1.0, 7, 0.0, 2, 0, 1), (4, 0.0, 2, 1.0, 50, 0.0, 2, 0, 1),
+    (6, 0.0, 5, 0.0, 3, 1.0, 2, 0, 1), (9, 0.0, 40, 0.0, 2, 1.0, 2, 0, 1), (12, 0.0, 0, 0.0, 0, 0.0, 2, 0, 1), (5, 0.0, 0, 0.0, 6, 0.0, 2, 0, 1),
+    (6, 0.0, 7, 0.0, 0, 0.0, 2, 0, 1), (25, 0.3, 30, 0.0, 20, 0.1, 2, 0, 1), (10, 0.4, 12, 0.0, 9, 0.0, 2, 0, 1), (30, 0.2, 2, 1.0, 3, 1.0, 2, 0, 1),
+    # first lines of a poem or list after a menu, and last ones before it
+    (2, 0.0, 30, 1.0, 4, 0.0, 2, 0, 1), (1, 0.0, 25, 1.0, 2, 0.0, 2, 0, 1), (3, 0.0, 2, 1.0, 3, 0.0, 2, 0, 1), (1, 0.0, 1, 1.0, 2, 0.0, 2, 0, 1),
+    (4, 0.0, 4, 0.0, 30, 1.0, 2, 0, 1), (3, 0.0, 5, 0.0, 2, 1.0, 2, 0, 1), (2, 0.0, 2, 0.0, 3, 1.0, 2, 0, 1), (1, 0.0, 3, 0.0, 1, 1.0, 2, 0, 1),
+    # a linked line between paragraphs of such a page
+    (4, 1.0, 50, 0.0, 60, 0.0, 2, 0, 1), (6, 1.0, 30, 0.0, 45, 0.1, 2, 0, 1), (3, 1.0, 70, 0.1, 25, 0.0, 2, 0, 1), (8, 0.9, 40, 0.0, 35, 0.0, 2, 0, 1),
+    # menus of such pages, whatever their length, and their first and last links
+    (2, 1.0, 1, 1.0, 2, 1.0, 2, 0, 0), (30, 1.0, 0, 0.0, 45, 0.0, 2, 0, 0), (30, 1.0, 5, 0.0, 7, 0.0, 2, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 2, 0, 0),
+    (2, 1.0, 3, 1.0, 50, 0.0, 2, 0, 0), (4, 1.0, 60, 0.0, 3, 1.0, 2, 0, 0), (20, 0.9, 18, 0.9, 25, 1.0, 2, 0, 0), (5, 0.8, 4, 1.0, 6, 0.0, 2, 0, 0),
+    (3, 1.0, 2, 1.0, 0, 0.0, 2, 0, 0), (12, 1.0, 8, 0.0, 0, 0.0, 2, 0, 0), (60, 0.9, 0, 0.0, 7, 0.0, 2, 0, 0), (1, 1.0, 6, 0.0, 1, 1.0, 2, 0, 0),
+    # short unlinked lines within their menus
+    (1, 0.0, 2, 1.0, 3, 1.0, 2, 0, 0), (2, 0.0, 3, 1.0, 2, 1.0, 2, 0, 0), (4, 0.0, 3, 1.0, 1, 1.0, 2, 0, 0), (3, 0.0, 1, 1.0, 4, 1.0, 2, 0, 0),
     # side parts, whatever their text looks like
+    (50, 0.0, 40, 0.0, 60, 0.0, 2, 1, 0), (5, 0.0, 6, 0.0, 7, 0.0, 2, 1, 0), (3, 1.0, 30, 0.0, 40, 0.0, 2, 1, 0), (9, 0.0, 2, 1.0, 8, 0.0, 2, 1, 0),
     (90, 0.0, 70, 0.0, 80, 0.0, 0, 1, 0), (60, 0.0, 50, 0.0, 40, 0.0, 1, 1, 0), (8, 0.0, 2, 1.0, 9, 0.0, 0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
     (12, 0.0, 45, 0.0, 0, 0.0, 0, 1, 0), (3, 0.0, 60, 0.0, 70, 0.0, 1, 1, 0), (40, 0.1, 3, 0.0, 60, 0.0, 0, 1, 0), (5, 0.0, 50, 0.0, 90, 0.0, 0, 1, 0),
     (25, 0.0, 4, 0.0, 30, 0.0, 1, 1, 0), (110, 0.0, 2, 0.0, 12, 0.0, 1, 1, 0), (2, 0.0, 2, 0.0, 2, 0.0, 1, 1, 0), (15, 0.0, 1, 1.0, 7, 0.0, 0, 1, 0),
@@ -80,6 +101,7 @@ class Block:
     links: float
     article: bool
     aside: bool
+    unmarked: bool = False
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -89,6 +111,9 @@ def text_blocks(page: str) -> list[Block]:
     text: list[str] = []
     linked: list[str] = []
     in_link = False
+    opened: Counter[str] = Counter()
+    never_closed: set[str] = set()
+    has_article = False
 
     def close_block() -> None:
         words = html.unescape("".join(text)).split()
@@ -105,12 +130,17 @@ def text_blocks(page: str) -> list[Block]:
             linked.append(piece)
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             read(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if tag == "a":
+        if tag in _UNREAD_END and not token["close"] and tag not in never_closed:
+            if end := _UNREAD_END[tag].search(page, at):
+                at = end.end()
+            else:
+                never_closed.add(tag)
+        elif tag == "a":
             in_link = not token["close"]
         elif tag == "br":
             text.append(" ")
@@ -124,14 +154,20 @@ def text_blocks(page: str) -> list[Block]:
                 names = " ".join(name.strip("\"'") for name in _NAMES.findall(token["rest"])).lower() if tag != "body" else ""
                 named = [name[0] for name in ASIDE_NAMES.finditer(names)]
                 if tag in ("article", "main"):
-                    article, aside = True, fixed or aside and any(part[0] == "article" for part in parts)
+                    has_article = True
+                    article, aside = True, fixed or aside and opened["article"] > 0
                 fixed = fixed or tag in ASIDE and not (tag == "header" and article) or any(map(ASIDE_ARTICLES.search, named))
                 parts.append((tag, article, aside or fixed or bool(named), fixed))
-            elif any(part[0] == tag for part in parts):
-                while parts.pop()[0] != tag:
-                    pass
+                opened[tag] += 1
+            elif opened[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = parts.pop()[0]
+                    opened[closed] -= 1
     read(page[at:])
     close_block()
+    for block in blocks:
+        block.unmarked = not has_article
     return blocks
 
 
@@ -139,7 +175,7 @@ def _features(blocks: list[Block]) -> list[tuple]:
     edge = Block("", 0, 0.0, False, False)
     around = [edge, *blocks, edge]
     return [
-        (b.words, b.links, before.words, before.links, after.words, after.links, int(b.article), int(b.aside))
+        (b.words, b.links, before.words, before.links, after.words, after.links, 2 if b.unmarked else int(b.article), int(b.aside))
         for before, b, after in zip(around, blocks, around[2:], strict=False)
     ]
 
@@ -155,7 +191,15 @@ class Split:
 
 
 def train_block_tree(spark: SparkSession, labelled: list[tuple] = LABELLED_BLOCKS, depth: int = 6) -> Split | bool:
-    """Fit a decision tree to labelled blocks and return its splits."""
+    """Fit a decision tree to labelled blocks and return its splits; the first one parts pages that mark no article from others."""
+    place = FEATURES.index("article")
+    marked, unmarked = [row for row in labelled if row[place] < 2], [row for row in labelled if row[place] == 2]
+    if not marked or not unmarked:
+        return _fit_tree(spark, labelled, depth)
+    return Split(place, 1.5, _fit_tree(spark, marked, depth), _fit_tree(spark, unmarked, depth))
+
+
+def _fit_tree(spark: SparkSession, labelled: list[tuple], depth: int) -> Split | bool:
     table = spark.createDataFrame([tuple(map(float, row)) for row in labelled], [*FEATURES, "label"]).coalesce(1)
     model = DecisionTreeClassifier(maxDepth=depth, maxBins=64, seed=1).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table))
     lines = iter(line.strip() for line in model.toDebugString.splitlines()[1:])
