@@ -26,9 +26,9 @@ def sum_counters(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch], np.nd
     def partial(batches):
         counter = np.zeros(cells, dtype=np.uint64)
         count(batches, counter)
-        parts = [counter[i : i + PART_CELLS] for i in range(0, cells, PART_CELLS)]
-        task = pa.array([TaskContext.get().partitionId()] * len(parts), pa.int64())
-        yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), task, pa.array([p.tobytes() for p in parts])], names=["part", "task", "counts"])
+        task = pa.array([TaskContext.get().partitionId()], pa.int64())
+        for part, first in enumerate(range(0, cells, PART_CELLS)):
+            yield pa.record_batch([pa.array([part], pa.int32()), task, pa.array([counter[first : first + PART_CELLS].tobytes()])], names=["part", "task", "counts"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(len(group["counts"].iloc[0]) // 8, dtype=np.uint64)

@@ -31,6 +31,8 @@ ORDER_CELLS = 1 << 20
 MARK_CELLS = 1 << 22
 #: Parts of the hash range in which n-grams are counted for the spread filter.
 SPREAD = 16
+#: Tasks hand over sets of n-grams in pieces of about this many.
+PIECE_GRAMS = 1 << 18
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,6 +48,18 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
                 yield part.first_row + i, short[i : i + 1] if n else short[:0]
 
 
+def _pieces(texts: pa.Array, words: int) -> Iterator[list[np.ndarray]]:
+    """The texts' sets in pieces, so that memory does not grow with the batch."""
+    piece, size = [], 0
+    for _, grams in _sets(texts, words):
+        piece.append(grams)
+        size += len(grams)
+        if size >= PIECE_GRAMS:
+            yield piece
+            piece, size = [], 0
+    yield piece
+
+
 def _fingerprint(grams: np.ndarray) -> int:
     """One number for a set; 0 for the empty set."""
     if not len(grams):
@@ -63,11 +77,6 @@ def _node_marks(nodes: np.ndarray) -> np.ndarray:
     return _cell(mix(nodes.astype(np.int64).view(np.uint64)), MARK_CELLS)
 
 
-def _prefix(n: Column, percent: int) -> Column:
-    """How many rarest n-grams must hold a common one: n - least overlap + 1."""
-    return n - F.ceil(n * percent / 100) + 1
-
-
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with the group it is linked to.
 
@@ -125,9 +134,9 @@ def _shared_grams(rows: DataFrame, common: np.ndarray, words: int, percent: int)
 
     def file(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for piece in (piece for batch in batches for piece in _pieces(batch.column(1), words)):
             grams, nodes, sizes, places = [np.zeros(0, np.uint64)], [], [], []
-            for _, own in _sets(batch.column(1), words):
+            for own in piece:
                 node, n = _fingerprint(own), len(own)
                 if not n or node in seen:
                     continue
@@ -179,9 +188,9 @@ def _verified(rows: DataFrame, members: DataFrame, pairs: DataFrame, words: int,
     def collect(batches):
         bits = np.unpackbits(marks.value)
         seen: set[int] = set()
-        for batch in batches:
+        for piece in (piece for batch in batches for piece in _pieces(batch.column(1), words)):
             nodes, sets = [], []
-            for _, grams in _sets(batch.column(1), words):
+            for grams in piece:
                 node = _fingerprint(grams)
                 if node not in seen and bits[_node_marks(np.array([node]))[0]]:
                     seen.add(node)
