@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["passengers", "outcomes", "manifest_lines", "vector_rows", "labeled_points", "orders"]
+TABLES = ["passengers", "outcomes", "manifest_lines", "vector_rows", "labeled_points", "orders", "lineitem"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabulon.plans import customers, customers_sql, manifests, manifests_sql, passengers, passengers_sql, preparation, preparation_sql, vectors, vectors_sql
+from tabulon.plans import customers, customers_sql, manifests, manifests_sql, passengers, passengers_sql, preparation, preparation_sql, suppliers, suppliers_sql, vectors, vectors_sql
 from tests.sqlcheck import assert_matches, duck
 
 CASES = [
@@ -59,6 +59,7 @@ CASES = [
     (preparation.ticket_group_survival, preparation_sql.TICKET_GROUP_SURVIVAL),
     (preparation.outlying_passenger_values, preparation_sql.OUTLYING_PASSENGER_VALUES),
     (customers.profile_customer_months, customers_sql.PROFILE_CUSTOMER_MONTHS),
+    (suppliers.correlate_supplier_sales, suppliers_sql.CORRELATE_SUPPLIER_SALES),
     (manifests.late_manifest_lines, manifests_sql.LATE_MANIFEST_LINES),
 ]
 
