@@ -29,6 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 FREQUENT = 500_000
 #: A word can be frequent if some task reads it so many times; others occur less often than that in every task.
 REPEATED = 2
+#: Tasks turn so many rows at a time into Python objects.
+PIECE_ROWS = 1000
 #: Words and chunks of text that a task remembers at a time.
 REMEMBERED = 500_000
 
@@ -103,6 +105,13 @@ class Splitter:
         return tuple(self.find(chunk))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PIECE_ROWS``, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(first, PIECE_ROWS)
+
+
 def _repeated_words(pattern: str):
     """Task function: words that the task reads ``REPEATED`` times or more, with their counts."""
 
@@ -119,7 +128,7 @@ def _repeated_words(pattern: str):
             counts = {word: n for word, n in counts.items() if n >= REPEATED}
             return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-        for batch in batches:
+        for batch in _pieces(batches):
             for text in batch.column(0).to_pylist():
                 chunks.update(split_chunks(text))
             if len(chunks) > REMEMBERED:
@@ -199,7 +208,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
 
     def explode(batches):
         reader = Reader(held.value[0], vocabulary)
-        for batch in batches:
+        for batch in _pieces(batches):
             others = [reader.others(text) for text in batch.column(2).to_pylist()]
             counts = [len(words) for words in others]
             of = pa.array(np.repeat(np.arange(len(others)), counts))
@@ -209,8 +218,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
 
     def encode(batches):
         encoder, alphabet, known = vocabulary.word_encoder(), held.value[1], {}
-        for batch in batches:
+        for batch in _pieces(batches):
             words = batch.column(3).to_pylist()
+            if len(known) >= REMEMBERED:
+                known.clear()
             for word in set(words) - known.keys():
                 known[word] = alphabet.write(encoder(word)).encode("utf-8", "surrogatepass")
             pieces = [place.to_bytes(4, "big") + known[word] for place, word in zip(batch.column(2).to_pylist(), words, strict=True)]
@@ -218,7 +229,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
 
     def start(batches):
         reader = Reader(held.value[0], vocabulary)
-        for batch in batches:
+        for batch in _pieces(batches):
             ids = pa.array([_pack(reader.ids(text)) for text in batch.column(2).to_pylist()], pa.binary())
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), ids], names=["key", "print", "doc_id", "ids"])
 
@@ -228,7 +239,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
 
     def assemble(batches):
         gap, alphabet = re.compile(Alphabet.OPEN), held.value[1]
-        for batch in batches:
+        for batch in _pieces(batches):
             out = []
             for packed, fill in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 signs = _unpack(packed)
