@@ -26,13 +26,15 @@ from tabulon.streaming.running import read_batches, start_running_aggregate, wri
 TEXT_SCHEMA = StructType([StructField("value", StringType())])
 
 
-def manifest_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def manifest_line_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """New manifest files in ``folder`` as a stream of ``file_name, block, line``.
 
     Each file is read whole within one micro-batch, so its lines can be
     numbered inside the batch.
     """
-    return file_stream(spark, TEXT_SCHEMA, max_files_per_trigger).text(folder).select(*line_columns())
+    return file_stream(spark, TEXT_SCHEMA, max_files_per_trigger, max_bytes_per_trigger).text(folder).select(*line_columns())
 
 
 def _trigger(writer, available_now: bool):
@@ -46,6 +48,7 @@ def start_incremental_load(
     output: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load manifest files as they arrive, each exactly once, into ``typed`` and ``quarantine``.
 
@@ -67,7 +70,7 @@ def start_incremental_load(
             classified.unpersist()
 
     writer = (
-        manifest_line_stream(spark, folder, max_files_per_trigger)
+        manifest_line_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
     )
@@ -82,24 +85,36 @@ def read_loaded(spark: SparkSession, output: str, table: str = "typed") -> DataF
     return read_batches(spark, f"{output}/{table}").drop("batch_id")
 
 
-def valid_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def valid_record_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Typed valid records of newly arriving manifest files (the 11 declared columns)."""
-    return parse_records(manifest_line_stream(spark, folder, max_files_per_trigger)).select(*PASSENGER_COLUMNS)
+    return parse_records(manifest_line_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger)).select(*PASSENGER_COLUMNS)
 
 
 def start_null_profile(
-    spark: SparkSession, folder: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    output: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running null profile of the valid records of all files received so far."""
-    records = valid_record_stream(spark, folder, max_files_per_trigger)
+    records = valid_record_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger)
     return start_running_aggregate(records, null_counts_packed(records), finish_null_profile, checkpoint, output)
 
 
 def start_numeric_summary(
-    spark: SparkSession, folder: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    output: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running eight-statistic summary (nulls as 0.0) of the valid records' numeric columns."""
-    records = valid_record_stream(spark, folder, max_files_per_trigger)
+    records = valid_record_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger)
     return start_running_aggregate(records, numeric_summary_packed(records), finish_summary, checkpoint, output)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
 from tabulon.plans.manifests import load_manifest_typed
@@ -54,6 +56,19 @@ def test_incremental_load_equals_batch_load_across_restart(spark, tmp_path):
     assert rows(SM.read_loaded(spark, out, "quarantine")) == rows(quarantine)
 
 
+def test_many_small_files_need_few_batches(spark, tmp_path):
+    source, ck, out = (str(tmp_path / d) for d in ("src", "ck", "out"))
+    for day in range(10, 30):
+        write_manifest(source, f"manifest_202601{day}_0000001.csv", FIRST)
+    run(SM.start_incremental_load(spark, source, ck, out, max_bytes_per_trigger=1 << 20))
+    loaded = read_batches(spark, f"{out}/typed")
+    assert loaded.count() == 40 and loaded.select("batch_id").distinct().count() == 1
+    run(SM.start_numeric_summary(spark, source, str(tmp_path / "ck2"), str(tmp_path / "summary"), max_bytes_per_trigger=1 << 20))
+    assert read_batches(spark, str(tmp_path / "summary")).select("batch_id").distinct().count() == 1
+    with pytest.raises(ValueError, match="not by both"):
+        SM.start_null_profile(spark, source, str(tmp_path / "ck3"), out, max_files_per_trigger=1, max_bytes_per_trigger=1)
+
+
 def test_running_null_profile_and_summary(spark, tmp_path):
     source = str(tmp_path / "src")
     write_manifest(source, "a.csv", FIRST)
