@@ -56,7 +56,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct, non-null ``word`` of two characters or more and ``n``.
     """
-    met = _filed(words, "a", (0,)).join(_filed(words, "b", (0, 1)).drop("start"), ["size", "piece", "chunks"])
+    # Sorted, not broadcast: a small file of words becomes several rows a word here, too many for one process to hold.
+    met = _filed(words, "a", (0,)).hint("merge").join(_filed(words, "b", (0, 1)).drop("start"), ["size", "piece", "chunks"])
     # Words of one length are compared in one direction.  A letter inserted between two pieces fits both; the first counts.
     longer = F.length("b_word") > F.col("size")
     earlier = (F.col("piece") > 0) & F.endswith("b_word", F.substr("a_word", F.col("start") + 1))
@@ -72,7 +73,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")))
     while True:
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        after = stored(steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        after = stored(steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         steps = after.select("word", "root")
         if after.where("moved").isEmpty():
             return steps
@@ -97,10 +98,10 @@ def spelling_variants(words: DataFrame, ratio: float = 2.0) -> DataFrame:
     swapped = pairs.select(F.col("b_word").alias("a_word"), F.col("b_n").alias("a_n"), F.col("a_word").alias("b_word"), F.col("a_n").alias("b_n"))
     best = F.min(F.struct((-F.col("b_n")).alias("order"), F.col("b_word").alias("word")))
     near = pairs.unionByName(swapped).groupBy(F.col("a_word").alias("word")).agg(F.count("*").alias("n_near"), best.alias("best"))
-    judged = words.join(near, "word", "left").withColumn("form_n", -F.col("best.order"))
+    judged = words.join(near.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.order"))
     follows = F.col("form_n") >= ratio * F.col("n")
     formed = stored(
         judged.select("word", F.when(follows, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(follows, F.col("form_n")).alias("form_n"))
     )
     roots = _roots(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return formed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.llm.spelling import count_words, letter_runs, spelling_variants
+from tabulon.llm.spelling import count_words, letter_runs, near_words, spelling_variants
 
 
 def near(a, b):
@@ -44,6 +44,13 @@ def test_equals_all_pairs(spark):
     assert {tuple(r) for r in rows} == expected(counts)
 
 
+def test_words_are_never_broadcast(spark):
+    words = spark.createDataFrame([("abcde", 3), ("abcd", 5)], "word string, n bigint")
+    pairs = near_words(words)
+    assert pairs.count() == 1
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_of_texts(spark):
     texts = spark.createDataFrame([("Éclair éclair ÉCLAIR_abcde",), ("ABCDE abcd abcde's",), (None,), ("",)], "text string")
     runs = texts.select(F.explode(letter_runs(F.col("text"))).alias("word"))
