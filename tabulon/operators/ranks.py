@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tabulon.plans.lineage import written
 
+#: A task holds about this many values; there are as many slices as that takes.
+SLICE_ROWS = 1 << 19
 PLACED = "slice int, rid bigint, i int, v double, start bigint, ties bigint, edge int"
 #: Whether a value is the first or the last one of its feature in the slice.
 FIRST, LAST = 1, 2
@@ -55,10 +57,12 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def average_ranks(long: DataFrame, slices: int | None = None) -> DataFrame:
     """``(rid, i, rank)`` for every row of ``long = (rid, i, v)``, ranked within feature ``i``.
 
-    ``slices`` sets the number of ranges, by default that of Spark's shuffles.
+    ``slices`` sets the number of ranges; by default it grows with the rows,
+    so that the memory of a task does not.
     """
     rows = long.select(F.col("rid").cast("bigint").alias("rid"), F.col("i").cast("int").alias("i"), F.col("v").cast("double").alias("v"))
-    dealt = rows.repartitionByRange(*([slices] if slices else []), "i", "v", "rid")
+    slices = slices or max(1, -(-rows.count() // SLICE_ROWS))
+    dealt = rows.repartitionByRange(slices, "i", "v", "rid")
     placed = written(dealt.mapInArrow(_place, PLACED))
     earlier = Window.partitionBy("i").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("slice", "i").agg(F.count("*").alias("n")).select("slice", "i", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))

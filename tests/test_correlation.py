@@ -11,9 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tabulon.operators import ranks
 from tabulon.operators.approx_ranks import approx_spearman_matrix
 from tabulon.operators.correlation import correlation_matrices, pearson_matrix, spearman_matrix
 from tabulon.operators.ranks import rank_arrays
+from tabulon.plans.lineage import written
 from tests.conftest import close
 
 VECTOR = "features struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
@@ -164,3 +166,12 @@ def test_approximate_spearman_within_a_hundredth(spark):
             assert math.isnan(approx[key])
         else:
             assert abs(approx[key] - v) <= 0.01, key
+
+
+def test_slices_of_ranks_stay_small_as_rows_grow(spark, monkeypatch):
+    placed = []
+    monkeypatch.setattr(ranks, "SLICE_ROWS", 500)
+    monkeypatch.setattr(ranks, "written", lambda df: placed.append(written(df)) or placed[-1])
+    long = spark.range(20_000).selectExpr("id as rid", "0 as i", "cast(id % 7 as double) as v")
+    assert ranks.average_ranks(long).count() == 20_000
+    assert placed[0].groupBy("slice").count().agg({"count": "max"}).first()[0] < 1000
