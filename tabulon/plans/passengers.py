@@ -26,6 +26,7 @@ from tabulon.operators.joins import lookup_join
 from tabulon.operators.nulls import null_profile
 from tabulon.operators.profile import profile_table
 from tabulon.operators.sketches import approx_distinct, approx_quantiles
+from tabulon.plans.lineage import written
 from tabulon.sources.tables import read_table
 
 # The passenger measures that correlation and independence jobs use, in order.
@@ -375,7 +376,8 @@ def train_survival_model(labeled: DataFrame):
     """Fit a logistic regression of ``Survived`` on the passenger features.
 
     MLlib trains with distributed gradient aggregation (one tree aggregate
-    per iteration), so the training set never leaves the executors.
+    per iteration), so the training set never leaves the executors.  It reads
+    the set more than once, so the model inputs are written first.
     """
     pipeline = Pipeline(
         stages=[
@@ -391,8 +393,8 @@ def train_survival_model(labeled: DataFrame):
             ),
         ]
     )
-    train = survival_features(labeled).withColumn("label", F.col("Survived").cast("double"))
-    return pipeline.fit(train)
+    train = survival_features(labeled).select(*SURVIVAL_INPUTS, F.col("Survived").cast("double").alias("label"))
+    return pipeline.fit(written(train))
 
 
 def score_passengers(model, rows: DataFrame) -> DataFrame:
