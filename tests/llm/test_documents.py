@@ -6,13 +6,14 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 
 from tabulon.llm.benchmarks import find_contamination, least_distance
-from tabulon.llm.bpe import PATTERN, Vocabulary, encode_documents
+from tabulon.llm.bpe import PATTERN, Reader, Vocabulary, encode_documents
 from tabulon.llm.credentials import find_secrets, labelled_tokens, redact_secrets
 from tabulon.llm.jaccard import similar_documents
 from tabulon.llm.language import identify_language, train_language_model
@@ -96,6 +97,17 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(spark):
         assert (got[i]["n_tokens"], got[i]["decoded_sha256"]) == (len(ids), hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_a_reader_remembers_few_of_many_chunks():
+    reader = Reader({"-": "a"}, PATTERN)
+    tracemalloc.start()
+    for first in range(0, 200_000, 10_000):
+        numbers = range(first, first + 10_000)
+        assert reader.others("".join([f" n-{n}" for n in numbers])) == [word for n in numbers for word in (" n", str(n))]
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 25e6
+
+
 def test_secrets(spark):
     # Made-up credentials in the formats that the labelled table draws from.
     token = next(t for kind, t in labelled_tokens(1, seed=99) if kind == "github")
