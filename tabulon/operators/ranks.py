Gather the ranks of a row once, without sorting lists (correlation_matrices_passengers)

Symptom: Spearman ranks spill several times the size of the table to disk.
Evidence: spearman_passenger_columns, which ranks the same values, spilled 4240 MB over 24 million rows (769 MB, 6 cores, 5400 MB heap). 3722 MB of it came from the aggregation that collects each row's ranks into a list: it sorts every rank before the shuffle and again after it, and the part after the shuffle ran twice because Spark ML reads its input twice.
Fix: ranks are shuffled by row id as plain rows, into as many partitions as there are rank slices, and put together there in one array operation. The result is written once, and Spark ML reads that.
Effect: at 1 GB of input CPU 1255 -> 1026 s, shuffle 1.90 -> 1.61 GB, spill 3.61 -> 0.00 GB, read 0.81 -> 1.43 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 671 -> 738 MB; at 6 GB of input CPU 6164 -> 5226 s, shuffle 10.32 -> 9.83 GB, spill 28.53 -> 3.85 GB, read 4.79 -> 8.49 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1311 -> 1108 s, shuffle 1.90 -> 1.61 GB, spill 3.86 -> 0.00 GB, read 0.81 -> 1.43 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 671 -> 738 MB.

@@ -54,14 +54,18 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pa.table(columns).to_batches(max_chunksize=1 << 16)
 
 
+def slices_of(long: DataFrame) -> int:
+    """How many slices ``long`` takes; it grows with the rows, so that the memory of a task does not."""
+    return max(1, -(-long.count() // SLICE_ROWS))
+
+
 def average_ranks(long: DataFrame, slices: int | None = None) -> DataFrame:
     """``(rid, i, rank)`` for every row of ``long = (rid, i, v)``, ranked within feature ``i``.
 
-    ``slices`` sets the number of ranges; by default it grows with the rows,
-    so that the memory of a task does not.
+    ``slices`` sets the number of ranges; by default it grows with the rows.
     """
     rows = long.select(F.col("rid").cast("bigint").alias("rid"), F.col("i").cast("int").alias("i"), F.col("v").cast("double").alias("v"))
-    slices = slices or max(1, -(-rows.count() // SLICE_ROWS))
+    slices = slices or slices_of(rows)
     dealt = rows.repartitionByRange(slices, "i", "v", "rid")
     placed = written(dealt.mapInArrow(_place, PLACED))
     earlier = Window.partitionBy("i").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,8 +81,26 @@ def average_ranks(long: DataFrame, slices: int | None = None) -> DataFrame:
     return placed.join(known, ["slice", "i"]).select("rid", "i", rank.alias("rank"))
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's ranks, in feature order, from all ranks of the rows in one partition."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    rid, i, rank = (table[c].to_numpy() for c in ("rid", "i", "rank"))
+    order = np.lexsort((rank, i, rid))
+    rid = rid[order]
+    first = np.flatnonzero(np.concatenate([[True], rid[1:] != rid[:-1]]))
+    ranks = pa.ListArray.from_arrays(np.append(first, len(rid)).astype(np.int32), rank[order])
+    yield from pa.table({"rid": rid[first], "ranks": ranks}).to_batches(max_chunksize=1 << 16)
+
+
 def rank_arrays(long: DataFrame, slices: int | None = None) -> DataFrame:
-    """One row per ``rid`` with ``ranks``, its features' average ranks in feature order."""
-    return average_ranks(long, slices).groupBy("rid").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("i", "rank"))), lambda s: s["rank"]).alias("ranks")
-    )
+    """One row per ``rid`` with ``ranks``, its features' average ranks in feature order.
+
+    The ranks of a row meet in one of as many partitions as there are slices.
+    An aggregation into lists would sort all of them on both sides of the
+    shuffle, in memory that grows with what a task reads.
+    """
+    slices = slices or slices_of(long)
+    return average_ranks(long, slices).repartition(slices, "rid").mapInArrow(_gather, "rid bigint, ranks array<double>")

@@ -175,3 +175,19 @@ def test_slices_of_ranks_stay_small_as_rows_grow(spark, monkeypatch):
     long = spark.range(20_000).selectExpr("id as rid", "0 as i", "cast(id % 7 as double) as v")
     assert ranks.average_ranks(long).count() == 20_000
     assert placed[0].groupBy("slice").count().agg({"count": "max"}).first()[0] < 1000
+
+
+def test_ranks_are_gathered_in_small_partitions_without_lists(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "SLICE_ROWS", 500)
+    long = spark.range(10_000).selectExpr("id as rid", "0 as i", "cast(id % 7 as double) as v")
+    gathered = rank_arrays(long)
+    assert "collect_list" not in gathered._jdf.queryExecution().executedPlan().toString()
+    assert gathered.count() == 10_000
+    assert gathered.groupBy(F.spark_partition_id()).count().agg({"count": "max"}).first()[0] < 1000
+
+
+def test_a_repeated_row_id_keeps_all_its_ranks(spark):
+    rows = [(1, 0, 5.0), (1, 1, 2.0), (2, 0, 7.0), (2, 1, 1.0), (1, 0, 6.0), (1, 1, 3.0)]
+    long = spark.createDataFrame(rows, "rid long, i int, v double")
+    assert {r.rid: r.ranks for r in rank_arrays(long, 3).collect()} == {1: [1.0, 2.0, 2.0, 3.0], 2: [3.0, 1.0]}
+    assert rank_arrays(long.where("rid > 2")).collect() == []
