Split texts once for known ids and rare words (op8_byte_level_bpe)

Symptom: encoding documents takes far more Python time than the tokens need.
Evidence: every text was read and split three times: to count words, to find the rare ones and to write the known ids. On 8,000 documents the last two took 13.2 s of CPU. Task time over 0.51 GB was 808 s and 769 s in two runs; this comes from the event log, as the profiler was ended before its report.
Fix: one step gives a text's known ids and its rare words, working on each different chunk of a batch once. Both later steps use its shuffled rows, which Spark computes once. Tokens are joined to text by Arrow instead of a loop.
Effect: at 0.6 GB of input CPU 946 -> 721 s, shuffle 0.74 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 69 -> 103 MB; at 6 GB of input CPU 8022 -> 5853 s, shuffle 7.28 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 12.07 GB, longest task 60 -> 63 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 397 -> 365 s, shuffle 0.27 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -33,10 +34,9 @@ REPEATED = 2
 PIECE_ROWS = 1000
 #: Words that a task remembers at a time.
 REMEMBERED = 500_000
-#: Chunks of several words that a task remembers at a time; the common ones come back soon, so more would take memory and save little time.
-CHUNKS = 50_000
 
-_DOUBLE_SPACE = re.compile(r" \s")
+#: A space before any character that Python counts as white space, or the mark that chunks are cut at.
+UNCUT = r" [\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]|\x{00}"
 
 
 @dataclass(frozen=True)
@@ -83,12 +83,23 @@ class Alphabet:
         return self.ids[np.frombuffer(signs.encode("utf-32-le", "surrogatepass"), "<u4")]
 
 
-def split_chunks(text: str) -> list[str]:
-    """Cut before every single space, where no pre-token can go on; a text with longer gaps stays whole."""
-    if _DOUBLE_SPACE.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + chunk for chunk in rest]]
+def as_list(column: pa.Array) -> list:
+    """The same as ``to_pylist``, which takes many times as long for short strings."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def distinct_chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different chunks of the texts, which of them stands at each place, and how many places each text has.
+
+    Texts are cut before every single space, where no pre-token can go on; a
+    text with longer gaps stays whole.  Most chunks come many times, so what
+    is worked out for each different one is worked out seldom.
+    """
+    whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+    cut = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+    chunks = pc.if_else(pc.match_substring_regex(texts, UNCUT), whole, cut)
+    places = chunks.flatten().dictionary_encode()
+    return as_list(places.dictionary), places.indices.to_numpy(), pc.list_value_length(chunks).to_numpy()
 
 
 class Splitter:
@@ -131,8 +142,9 @@ def _repeated_words(pattern: str):
             return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in _pieces(batches):
-            for text in batch.column(0).to_pylist():
-                chunks.update(split_chunks(text))
+            found, at, _ = distinct_chunks(batch.column(0))
+            for chunk, n in zip(found, np.bincount(at, minlength=len(found)).tolist(), strict=True):
+                chunks[chunk] += n
             if len(chunks) > REMEMBERED:
                 yield counted()
         yield counted()
@@ -157,42 +169,38 @@ class Reader:
     def __init__(self, table: dict[str, str], pattern: str):
         self.table = table
         self.split = Splitter(pattern)
-        self.signs: dict[str, str] = {}
-        self.rest: dict[str, tuple[str, ...]] = {}
-
-    def _signs(self, chunk: str) -> str:
-        """Known ids of a chunk that isn't a frequent word; most are single rare words, which aren't kept."""
-        words = self.split(chunk)
-        if len(words) == 1:
-            return Alphabet.OPEN
-        return _keep(self.signs, chunk, "".join([self.table.get(w, Alphabet.OPEN) for w in words]))
-
-    def _rest(self, chunk: str) -> tuple[str, ...]:
-        """The other words of such a chunk."""
-        words = self.split(chunk)
-        return words if len(words) == 1 else _keep(self.rest, chunk, tuple([w for w in words if w not in self.table]))
-
-    def ids(self, text: str) -> str:
-        frequent, known = self.table.get, self.signs.get
-        return "".join([frequent(chunk) or known(chunk) or self._signs(chunk) for chunk in split_chunks(text)])
 
     def others(self, text: str) -> list[str]:
-        table, known = self.table, self.rest
-        rest = [chunk for chunk in split_chunks(text) if chunk not in table]
-        return [word for chunk in rest for word in (known[chunk] if chunk in known else self._rest(chunk))]
-
-
-def _keep(known: dict, key: str, value):
-    """Remember ``value``, which is returned, among at most ``CHUNKS`` others."""
-    if len(known) >= CHUNKS:
-        known.clear()
-    known[key] = value
-    return value
+        return [word for word in self.split(text) if word not in self.table]
 
-
-def _pack(signs: str) -> bytes:
+    def ids(self, text: str) -> str:
+        return "".join([self.table.get(word, Alphabet.OPEN) for word in self.split(text)])
+
+    def read(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """For every text its ids in UTF-8, and the list of its other words."""
+        chunks, at, sizes = distinct_chunks(texts)
+        ids, words, counts = [], [], np.zeros(len(chunks), np.int64)
+        for k, chunk in enumerate(chunks):
+            known = self.table.get(chunk)
+            if not known:
+                others = self.others(chunk)
+                known = Alphabet.OPEN if others == [chunk] else self.ids(chunk)
+                words += others
+                counts[k] = len(others)
+            ids.append(known.encode("utf-8", "surrogatepass"))
+        joined = pc.binary_join(pa.ListArray.from_arrays(_offsets(sizes), pa.array(ids, pa.binary()).take(pa.array(at))), b"")
+        lists = pa.ListArray.from_arrays(_offsets(counts), pa.array(words, pa.string())).take(pa.array(at[counts[at] > 0]))
+        ends = np.concatenate([[0], np.cumsum(counts[at])])[_offsets(sizes)].astype(np.int32)
+        return joined, pa.ListArray.from_arrays(ends, lists.flatten())
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    """Where lists of these sizes begin, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
+def _pack(plain: bytes) -> bytes:
     """Compressed for the shuffle, after the length."""
-    plain = signs.encode("utf-8", "surrogatepass")
     return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(plain, asbytes=True)
 
 
@@ -200,9 +208,10 @@ def _unpack(packed: bytes) -> str:
     return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True).decode("utf-8", "surrogatepass")
 
 
-def decode_ids(ids: np.ndarray, token_bytes: list[bytes]) -> bytes:
-    """The bytes that a document's ids stand for."""
-    return b"".join([token_bytes[i] for i in ids.tolist()])
+def decode_ids(documents: list[np.ndarray], token_bytes: pa.Array) -> list[bytes]:
+    """The bytes that each document's ids stand for."""
+    ids = np.concatenate([np.zeros(0, "<u4"), *documents])
+    return pc.binary_join(pa.ListArray.from_arrays(_offsets(np.array([len(d) for d in documents], np.int64)), token_bytes.take(pa.array(ids))), b"").to_pylist()
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None) -> DataFrame:
@@ -220,56 +229,55 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     frequent, letters = map(rows.sparkSession.sparkContext.broadcast, frequent_words(rows, vocabulary))
     pattern = vocabulary.pattern
 
-    def explode(batches):
+    def read(batches):
         reader = Reader(frequent.value, pattern)
         for batch in _pieces(batches):
-            others = [reader.others(text) for text in batch.column(2).to_pylist()]
-            counts = [len(words) for words in others]
-            of = pa.array(np.repeat(np.arange(len(others)), counts))
+            ids, others = reader.read(batch.column(2))
+            packed = pa.array(map(_pack, ids.to_pylist()), pa.binary())
+            yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), packed, others], names=["key", "print", "doc_id", "ids", "others"])
+
+    def explode(batches):
+        for batch in _pieces(batches):
+            others = batch.column(4)
+            of, counts = pc.list_parent_indices(others), pc.list_value_length(others).to_numpy()
             places = np.concatenate([np.zeros(0, np.int64), *map(np.arange, counts)]).astype(np.int32)
-            words = pa.array([word for words in others for word in words], pa.string())
-            yield pa.record_batch([batch.column(0).take(of), batch.column(1).take(of), pa.array(places), words], names=["key", "print", "place", "word"])
+            yield pa.record_batch([batch.column(0).take(of), batch.column(1).take(of), pa.array(places), others.flatten()], names=["key", "print", "place", "word"])
 
     def encode(batches):
         encoder, alphabet, known = vocabulary.word_encoder(), letters.value, {}
         for batch in _pieces(batches):
-            words = batch.column(3).to_pylist()
+            words = as_list(batch.column(3))
             if len(known) >= REMEMBERED:
                 known.clear()
             for word in set(words) - known.keys():
                 known[word] = alphabet.write(encoder(word)).encode("utf-8", "surrogatepass")
-            pieces = [place.to_bytes(4, "big") + known[word] for place, word in zip(batch.column(2).to_pylist(), words, strict=True)]
+            pieces = [place.to_bytes(4, "big") + known[word] for place, word in zip(as_list(batch.column(2)), words, strict=True)]
             yield pa.record_batch([*batch.columns[:2], pa.array(pieces, pa.binary())], names=["key", "print", "piece"])
 
-    def start(batches):
-        reader = Reader(frequent.value, pattern)
-        for batch in _pieces(batches):
-            ids = pa.array([_pack(reader.ids(text)) for text in batch.column(2).to_pylist()], pa.binary())
-            yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), ids], names=["key", "print", "doc_id", "ids"])
-
     token_bytes = [b""] * vocabulary.size
     for token, rank in vocabulary.ranks.items():
         token_bytes[rank] = token
+    token_bytes = pa.array(token_bytes, pa.binary())
 
     def assemble(batches):
         gap, alphabet = re.compile(Alphabet.OPEN), letters.value
         for batch in _pieces(batches):
-            out = []
-            for packed, fill in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            documents = []
+            for packed, fill in zip(batch.column(3).to_pylist(), batch.column(5).to_pylist(), strict=True):
                 signs = _unpack(packed)
                 if fill:
                     rest = iter([piece[4:].decode("utf-8", "surrogatepass") for piece in sorted(fill)])
                     signs = gap.sub(lambda _: next(rest), signs)
-                numbers = alphabet.read(signs)
-                whole = numbers.tobytes()
-                out.append((len(numbers), whole, hashlib.sha256(whole).hexdigest(), hashlib.sha256(decode_ids(numbers, token_bytes)).hexdigest()))
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            types = (pa.int64(), pa.binary(), pa.string(), pa.string())
-            yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
-
-    places = rows.mapInArrow(explode, "key bigint, print int, place int, word string").repartition("word")
+                documents.append(alphabet.read(signs))
+            ids = [numbers.tobytes() for numbers in documents]
+            digests = [pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string()) for parts in (ids, decode_ids(documents, token_bytes))]
+            columns = [batch.column(2), pa.array(map(len, documents), pa.int64()), pa.array(ids, pa.binary()), *digests]
+            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
+
+    # Both steps that need what was read take whole rows: so Spark reads and splits the texts once and uses the shuffled rows twice.
+    texts_read = rows.mapInArrow(read, "key bigint, print int, doc_id bigint, ids binary, others array<string>").repartition("key", "print")
+    places = texts_read.mapInArrow(explode, "key bigint, print int, place int, word string").repartition("word")
     encoded = places.mapInArrow(encode, "key bigint, print int, piece binary")
     filled = encoded.groupBy("key", "print").agg(F.collect_set("piece").alias("fill"))
-    started = rows.mapInArrow(start, "key bigint, print int, doc_id bigint, ids binary")
-    whole = started.join(filled, ["key", "print"], "left").select("doc_id", "ids", "fill")
+    whole = texts_read.join(filled, ["key", "print"], "left")
     return whole.mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary, ids_sha256 string, decoded_sha256 string")

@@ -97,6 +97,17 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(spark):
         assert (got[i]["n_tokens"], got[i]["decoded_sha256"]) == (len(ids), hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_texts_are_split_once_for_known_ids_and_other_words(spark):
+    vocabulary = Vocabulary({bytes([b]): b for b in range(256)})
+    # Texts made up for the test, with marks and gaps where cutting could go wrong; some come twice or are missing.
+    odd = ["", " ", "a b", "a  b c", "a\0b c", "\0 a", "a \0", "a \u2003b", "a \x1cb", "a \x0bb", " a b ", "once only", "é ü. ö,\nx", None]
+    texts = [(i, t) for i, t in enumerate(odd)] + [(2, "a b"), (None, "a b"), (None, None)]
+    encoded = encode_documents(docs(spark, texts), vocabulary)
+    got = sorted(((r["doc_id"], bytes(r["ids"])[::4], r["decoded_sha256"]) for r in encoded.collect()), key=str)
+    assert got == sorted(((i, (t or "").encode(), hashlib.sha256((t or "").encode()).hexdigest()) for i, t in texts), key=str)
+    assert "ReusedExchange" in encoded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_a_reader_remembers_few_of_many_chunks():
     reader = Reader({"-": "a"}, PATTERN)
     tracemalloc.start()
